@@ -48,10 +48,6 @@ def national_observer_trips(observer_trips: DataFrame, observer_vessels: DataFra
 # Purse seine
 # --------------------------------------------------------------------------
 
-def _seine_rows(seine_lengths: DataFrame, kind: str, years) -> DataFrame:
-    return seine_lengths.where((F.col("sample_kind") == kind) & in_years("route_date", years))
-
-
 def seine_samples(
     seine_lengths: DataFrame,
     observer_trips: DataFrame,
@@ -66,7 +62,7 @@ def seine_samples(
     """
     years = plan.seine_target_years if kind == "target" else plan.reference_years
     trips = national_observer_trips(observer_trips, observer_vessels, plan).where(F.col("ocean_code").isNotNull())
-    rows = _seine_rows(seine_lengths, kind, years)
+    rows = seine_lengths.where((F.col("sample_kind") == kind) & in_years("route_date", years))
     return rows.join(trips, "trip_id").select(
         F.year("route_date").alias("sampling_year"),
         F.col("ocean_code"),
@@ -79,66 +75,111 @@ def seine_samples(
     )
 
 
-def _seine_parts(rows: DataFrame, plan: WorkPlan, group: list[Column | str]) -> DataFrame:
-    """Re-aggregatable parts of the seine Length, Weight and Sex counts."""
+PART_NAMES = ("len", "wt", "sex", "mat")
+VARIABLE_OF_PART = {"len": "Length", "wt": "Weight", "sex": "Sex", "mat": "Maturity"}
+ZERO_VARIABLES = ("Age", "Fecundity")
+
+
+def _part(gate: Column, value: Column | None, null_value: Column | None) -> tuple[Column, Column, Column]:
+    """One variable's per-row part: does the row open the gate, what it adds, is that null."""
+    if value is None:
+        return gate, F.lit(None).cast("long"), F.lit(0).cast("long")
+    return gate, value.cast("long"), F.coalesce(null_value, F.lit(False)).cast("long")
+
+
+def seine_row_parts(plan: WorkPlan) -> dict[str, Column]:
+    """Per-measurement parts of the seine Length, Weight and Sex counts.
+
+    Length and Sex add the count of qualifying rows; Weight opens on a
+    weighed row but adds every row's count (or only weighed rows with
+    ``seine_weight_basis="measured"``).  Seine rows carry no maturity.
+    """
+    count = F.col("count")
     measured = is_measured(round_half_away("length_cm"))
     weighed = is_measured("weight_kg")
     sexed = is_one_of("sex", plan.sexed)
     if plan.seine_weight_basis == "measured":
-        weight_n = F.sum(F.when(weighed, F.col("count")))
-        weight_nulls = null_count("count", weighed)
+        weight = _part(weighed, F.when(weighed, count), weighed & count.isNull())
     else:
-        weight_n = F.sum("count")
-        weight_nulls = null_count("count")
-    return rows.groupBy(*group).agg(
-        F.bool_or(measured).alias("len_gate"),
-        F.sum(F.when(measured, F.col("count"))).alias("len_n"),
-        null_count("count", measured).alias("len_nulls"),
-        F.bool_or(weighed).alias("wt_gate"),
-        weight_n.alias("wt_n"),
-        weight_nulls.alias("wt_nulls"),
-        F.bool_or(sexed).alias("sex_gate"),
-        F.sum(F.when(sexed, F.col("count"))).alias("sex_n"),
-        null_count("count", sexed).alias("sex_nulls"),
-    )
+        weight = _part(weighed, count, count.isNull())
+    parts = {
+        "len": _part(measured, F.when(measured, count), measured & count.isNull()),
+        "wt": weight,
+        "sex": _part(sexed, F.when(sexed, count), sexed & count.isNull()),
+        "mat": _part(F.lit(False), None, None),
+    }
+    return _flatten(parts)
 
 
-PART_NAMES = ("len", "wt", "sex", "mat")
-VARIABLE_OF_PART = {"len": "Length", "wt": "Weight", "sex": "Sex", "mat": "Maturity"}
+def longline_row_parts(plan: WorkPlan) -> dict[str, Column]:
+    """Per-catch parts of the longline counts; every gate is open.
 
+    Length adds the catch's count (only sized catches with
+    ``longline_require_size``), Weight the count once per distinct weight, Sex
+    and Maturity the count of catches that record them.
+    """
+    count = F.col("count").cast("long")
+    length_rows = F.col("has_size") if plan.longline_require_size else F.lit(True)
+    parts = {
+        "len": _part(F.lit(True), F.when(length_rows, count), length_rows & count.isNull()),
+        "wt": _part(F.lit(True), count * F.col("n_weights"), count.isNull()),
+        "sex": _part(F.lit(True), F.when(F.col("valid_sex"), count), F.col("valid_sex") & count.isNull()),
+        "mat": _part(F.lit(True), F.when(F.col("has_maturity"), count), F.col("has_maturity") & count.isNull()),
+    }
+    return _flatten(parts)
 
-def _combine_parts(parts: DataFrame, keys: list[str], names=PART_NAMES) -> DataFrame:
-    """Second-level aggregate of the per-trip parts."""
+
+def _flatten(parts: dict[str, tuple[Column, Column, Column]]) -> dict[str, Column]:
+    out = {}
+    for p, (gate, n, nulls) in parts.items():
+        out[f"{p}_gate"] = gate
+        out[f"{p}_n"] = n
+        out[f"{p}_nulls"] = nulls
+    return out
+
+
+def part_aggregates() -> list[Column]:
+    """Combine parts of many rows; the result is again a part, so this nests."""
     aggs = []
-    for p in names:
+    for p in PART_NAMES:
         aggs += [
-            F.bool_or(f"{p}_gate").alias(f"{p}_gate"),
+            F.max(F.col(f"{p}_gate").cast("int")).cast("boolean").alias(f"{p}_gate"),
             F.sum(f"{p}_n").alias(f"{p}_n"),
             F.sum(f"{p}_nulls").alias(f"{p}_nulls"),
         ]
-    return parts.groupBy(*keys).agg(*aggs)
+    return aggs
 
 
-def _parts_to_rows(parts: DataFrame, keys: list[str], names=PART_NAMES, zero_variables=()) -> DataFrame:
-    """One row per key and gated variable: n is the strict sum, 0 when nothing qualified."""
+def parts_to_rows(parts: DataFrame, keys: list[str], zero_gate: Column | None = None) -> DataFrame:
+    """One row per key and opened variable; n is the strict sum, 0 when no row qualified.
+
+    ``zero_gate`` marks the groups that also report the variables never
+    measured at sea (Age, Fecundity) with n = 0.
+    """
     entries = [
         F.struct(
             F.lit(VARIABLE_OF_PART[p]).alias("variable"),
-            F.col(f"{p}_gate").alias("gate"),
+            F.coalesce(F.col(f"{p}_gate"), F.lit(False)).alias("gate"),
             F.when(F.col(f"{p}_nulls") > 0, F.lit(None).cast("long"))
-            .otherwise(F.coalesce(F.col(f"{p}_n").cast("long"), F.lit(0).cast("long")))
+            .otherwise(F.coalesce(F.col(f"{p}_n"), F.lit(0).cast("long")))
             .alias("n"),
         )
-        for p in names
+        for p in PART_NAMES
     ]
-    entries += [
-        F.struct(F.lit(v).alias("variable"), F.lit(True).alias("gate"), F.lit(0).cast("long").alias("n"))
-        for v in zero_variables
-    ]
-    return (
-        parts.select(*keys, F.inline(F.array(*entries)))
-        .where(F.col("gate"))
-        .drop("gate")
+    if zero_gate is not None:
+        entries += [
+            F.struct(F.lit(v).alias("variable"), zero_gate.alias("gate"), F.lit(0).cast("long").alias("n"))
+            for v in ZERO_VARIABLES
+        ]
+    return parts.select(*keys, F.inline(F.array(*entries))).where(F.col("gate")).drop("gate")
+
+
+def seine_rows(seine_lengths: DataFrame, plan: WorkPlan) -> DataFrame:
+    """Seine measurements of the period, each kind over its own years."""
+    years = sorted(set(plan.reference_years) | set(plan.seine_target_years))
+    return seine_lengths.where(in_years("route_date", years)).where(
+        ((F.col("sample_kind") == "target") & F.year("route_date").isin(list(plan.seine_target_years)))
+        | ((F.col("sample_kind") == "nontarget") & F.year("route_date").isin(list(plan.reference_years)))
     )
 
 
@@ -154,21 +195,23 @@ def seine_variable_counts(
     for it; Weight then counts every individual of the group.
     """
     trips = national_observer_trips(observer_trips, observer_vessels, plan).where(F.col("ocean_code").isNotNull())
-    years = sorted(set(plan.reference_years) | set(plan.seine_target_years))
-    rows = seine_lengths.where(in_years("route_date", years)).where(
-        ((F.col("sample_kind") == "target") & F.year("route_date").isin(list(plan.seine_target_years)))
-        | ((F.col("sample_kind") == "nontarget") & F.year("route_date").isin(list(plan.reference_years)))
+    parts = seine_row_parts(plan)
+    per_trip = (
+        seine_rows(seine_lengths, plan)
+        .select(
+            "trip_id",
+            F.col("sample_kind").alias("source"),
+            F.year("route_date").alias("sampling_year"),
+            F.col("species_name").alias("specie_name"),
+            *[c.alias(n) for n, c in parts.items()],
+        )
+        .where(F.col("specie_name").isNotNull())
+        .groupBy("trip_id", "source", "sampling_year", "specie_name")
+        .agg(*part_aggregates())
     )
-    per_trip = _seine_parts(
-        rows,
-        plan,
-        ["trip_id", F.col("sample_kind").alias("source"), F.year("route_date").alias("sampling_year"),
-         F.col("species_name").alias("specie_name")],
-    ).where(F.col("specie_name").isNotNull())
     keys = ["source", "sampling_year", "ocean_code", "specie_name"]
-    combined = _combine_parts(per_trip.join(trips, "trip_id"), keys, names=("len", "wt", "sex"))
-    out = _parts_to_rows(combined, keys, names=("len", "wt", "sex"))
-    return out.select("source", "sampling_year", "ocean_code", "specie_name", "variable", "n")
+    combined = per_trip.join(trips, "trip_id").groupBy(*keys).agg(*part_aggregates())
+    return parts_to_rows(combined, keys).select(*keys, "variable", "n")
 
 
 # --------------------------------------------------------------------------
@@ -225,7 +268,7 @@ def _profile_columns(plan: WorkPlan) -> dict[str, Column]:
     }
 
 
-def _profiled(catches: DataFrame, plan: WorkPlan) -> DataFrame:
+def profiled_catches(catches: DataFrame, plan: WorkPlan) -> DataFrame:
     cols = _profile_columns(plan)
     return catches.select("*", *[c.alias(n) for n, c in cols.items()]).where(
         F.col("has_size") | (F.col("n_weights") > 0) | F.col("sex").isNotNull() | F.col("maturity").isNotNull()
@@ -234,7 +277,7 @@ def _profiled(catches: DataFrame, plan: WorkPlan) -> DataFrame:
 
 def longline_catch_profiles(longline_catches: DataFrame, observer_trips, observer_vessels, plan: WorkPlan) -> DataFrame:
     """One row per sampled longline catch with at least one size, weight, sex or maturity."""
-    joined = _profiled(_national_longline(longline_catches, observer_trips, observer_vessels, plan), plan)
+    joined = profiled_catches(_national_longline(longline_catches, observer_trips, observer_vessels, plan), plan)
     return joined.select(
         "catch_id",
         F.year("setting_end_at").alias("setting_end_year"),
@@ -248,26 +291,6 @@ def longline_catch_profiles(longline_catches: DataFrame, observer_trips, observe
     )
 
 
-def _longline_parts(profiles: DataFrame, plan: WorkPlan, group: list) -> DataFrame:
-    """Re-aggregatable parts of the longline counts (gates are always open)."""
-    count = F.col("count").cast("long")
-    length_rows = F.col("has_size") if plan.longline_require_size else F.lit(True)
-    return profiles.groupBy(*group).agg(
-        F.lit(True).alias("len_gate"),
-        F.sum(F.when(length_rows, count)).alias("len_n"),
-        null_count("count", length_rows).alias("len_nulls"),
-        F.lit(True).alias("wt_gate"),
-        F.sum(count * F.col("n_weights")).alias("wt_n"),
-        null_count("count").alias("wt_nulls"),
-        F.lit(True).alias("sex_gate"),
-        F.sum(F.when(F.col("valid_sex"), count)).alias("sex_n"),
-        null_count("count", F.col("valid_sex")).alias("sex_nulls"),
-        F.lit(True).alias("mat_gate"),
-        F.sum(F.when(F.col("has_maturity"), count)).alias("mat_n"),
-        null_count("count", F.col("has_maturity")).alias("mat_nulls"),
-    )
-
-
 def longline_variable_counts(longline_catches: DataFrame, observer_trips, observer_vessels, plan: WorkPlan) -> DataFrame:
     """Individuals sampled per longline setting year, ocean and species, six variables.
 
@@ -276,16 +299,23 @@ def longline_variable_counts(longline_catches: DataFrame, observer_trips, observ
     are not measured at sea and are 0.
     """
     catches = longline_catches.where(in_years("hauling_end_at", plan.reference_years, kind="timestamp"))
-    per_trip = _longline_parts(
-        _profiled(catches, plan),
-        plan,
-        ["trip_id", F.year("setting_end_at").alias("year"), F.col("species_name").alias("specie_name")],
-    ).where(F.col("specie_name").isNotNull())
+    parts = longline_row_parts(plan)
+    per_trip = (
+        profiled_catches(catches, plan)
+        .select(
+            "trip_id",
+            F.year("setting_end_at").alias("year"),
+            F.col("species_name").alias("specie_name"),
+            *[c.alias(n) for n, c in parts.items()],
+        )
+        .where(F.col("specie_name").isNotNull())
+        .groupBy("trip_id", "year", "specie_name")
+        .agg(*part_aggregates())
+    )
     trips = national_observer_trips(observer_trips, observer_vessels, plan).where(F.col("ocean_code").isNotNull())
     keys = ["year", "ocean_code", "specie_name"]
-    combined = _combine_parts(per_trip.join(trips, "trip_id"), keys)
-    out = _parts_to_rows(combined, keys, zero_variables=("Age", "Fecundity"))
-    return out.select("year", "ocean_code", "specie_name", "variable", "n")
+    combined = per_trip.join(trips, "trip_id").groupBy(*keys).agg(*part_aggregates())
+    return parts_to_rows(combined, keys, zero_gate=F.lit(True)).select(*keys, "variable", "n")
 
 
 # --------------------------------------------------------------------------
