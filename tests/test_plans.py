@@ -20,11 +20,23 @@ def test_reports_stay_in_the_jvm(spark, data_root, name):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def _scan_filters(text: str, column: str) -> str:
+    """Pushed filters of the scan whose read schema holds ``column``."""
+    scans = [line for line in text.splitlines() if "PushedFilters" in line and f"{column}:" in line]
+    assert scans, f"no scan reads {column}"
+    line = scans[0]
+    return line[line.index("PushedFilters"):line.index("ReadSchema")]
+
+
 def test_period_filters_reach_the_scans(spark, data_root):
     text = plan_text(jobs.seine_bycatch_samples(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(route_date), GreaterThanOrEqual(route_date" in text
+    pushed = _scan_filters(text, "route_date")
+    assert "GreaterThanOrEqual(route_date,2018-01-01)" in pushed and "LessThan(route_date,2021-01-01)" in pushed
+    text = plan_text(jobs.longline_samples(spark, f"{data_root}/sf0.001"))
+    pushed = _scan_filters(text, "hauling_end_at")
+    assert "GreaterThanOrEqual(hauling_end_at" in pushed and "LessThan(hauling_end_at" in pushed
     text = plan_text(jobs.eu_species_totals(spark, f"{data_root}/sf0.001"))
-    assert "StringStartsWith(fleet,EU.)" in text
+    assert "StringStartsWith(fleet,EU.)" in _scan_filters(text, "fleet")
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
