@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fishwork.config import WorkPlan
 from fishwork.functions.expressions import alias_comment, number_text, ocean_rfmo
-from fishwork.operators.relational import flag_exists
 from fishwork.plans import landings, logbook, observer
 
 
@@ -54,20 +53,70 @@ def length_coverage(counts: DataFrame, port_totals: DataFrame, plan: WorkPlan) -
     return covered.select(F.lit(plan.region).alias("region"), "rfmo", "species").distinct()
 
 
-def sampling_flags(template: DataFrame, coverage: DataFrame, means: DataFrame, plan: WorkPlan) -> DataFrame:
-    """Add length_covered and bio_selected ("Y"/"N") to template rows, by region, RFMO and species."""
-    selected = means.select(F.lit(plan.region).alias("region"), "rfmo", "species")
-    flagged = flag_exists(template, coverage, ["region", "rfmo", "species"], "length_covered")
-    return flag_exists(flagged, selected, ["region", "rfmo", "species"], "bio_selected")
+def stock_flags(counts: DataFrame, port_totals: DataFrame, plan: WorkPlan) -> DataFrame:
+    """Per (region, rfmo, species): covered for length (at sea or in port) and selected for biology.
+
+    One aggregate over the sample counts yields both at-sea facts of each
+    ocean and species: the distinct years with a Length row, and whether any
+    other variable was counted, which is exactly when the ocean and species
+    get variable means.  The sample tables are therefore scanned once for
+    both flags.  Port coverage is decided on its own years; the two sources
+    are not pooled.  The result has one row per RFMO and species.
+    """
+    at_sea = counts.groupBy("ocean_code", "specie_name").agg(
+        F.count_distinct(F.when(F.col("variable") == observer.LENGTH, F.col("year"))).alias("__years"),
+        F.bool_or(F.col("variable") != observer.LENGTH).alias("__bio"),
+    ).select(
+        ocean_rfmo("ocean_code", plan).alias("rfmo"),
+        F.col("specie_name").alias("species"),
+        (F.col("__years") >= plan.min_coverage_years).alias("covered"),
+        F.col("__bio").alias("selected"),
+    )
+    in_port = logbook.covered_in_port(port_totals, plan).select(
+        "rfmo", "species", F.lit(True).alias("covered"), F.lit(False).alias("selected")
+    )
+    both = observer.maybe_alias_samples(at_sea.unionByName(in_port), plan)
+    return (
+        both.groupBy("rfmo", "species")
+        .agg(F.bool_or("covered").alias("covered"), F.bool_or("selected").alias("selected"))
+        .select(F.lit(plan.region).alias("region"), "rfmo", "species", "covered", "selected")
+    )
+
+
+def _yes_no(flag: str):
+    return F.when(F.coalesce(F.col(flag), F.lit(False)), F.lit("Y")).otherwise(F.lit("N"))
+
+
+def sampling_flags(template: DataFrame, flags: DataFrame) -> DataFrame:
+    """Add length_covered and bio_selected ("Y"/"N") to template rows, by region, RFMO and species.
+
+    ``flags`` holds one row per key, so the left join keeps every template
+    row exactly once; keys compare null-safely.
+    """
+    right = flags.select(
+        F.col("region").alias("__region"),
+        F.col("rfmo").alias("__rfmo"),
+        F.col("species").alias("__species"),
+        F.col("covered").alias("__covered"),
+        F.col("selected").alias("__selected"),
+    )
+    cond = (
+        template["region"].eqNullSafe(right["__region"])
+        & template["rfmo"].eqNullSafe(right["__rfmo"])
+        & template["species"].eqNullSafe(right["__species"])
+    )
+    return template.join(right, cond, "left").select(
+        *[template[c] for c in template.columns],
+        _yes_no("__covered").alias("length_covered"),
+        _yes_no("__selected").alias("bio_selected"),
+    )
 
 
 def stock_sampling_flags(template: DataFrame, counts: DataFrame, port_totals: DataFrame, plan: WorkPlan) -> DataFrame:
     """Every template row with its two sampling flags."""
     flags = sampling_flags(
         template.select("template_row", "region", "rfmo", "species", "area"),
-        length_coverage(counts, port_totals, plan),
-        variable_means_from(counts, plan),
-        plan,
+        stock_flags(counts, port_totals, plan),
     )
     return flags.select("template_row", "region", "rfmo", "species", "area", "length_covered", "bio_selected")
 
@@ -75,7 +124,7 @@ def stock_sampling_flags(template: DataFrame, counts: DataFrame, port_totals: Da
 def stocks_table(template: DataFrame, catch_statistics: DataFrame, counts: DataFrame, port_totals: DataFrame, plan: WorkPlan) -> DataFrame:
     """Table 2.1: template stocks with landings, EU share and the two sampling flags."""
     base = landings.stock_landings(template, catch_statistics, plan)
-    out = sampling_flags(base, length_coverage(counts, port_totals, plan), variable_means_from(counts, plan), plan)
+    out = sampling_flags(base, stock_flags(counts, port_totals, plan))
     return out.select(*landings.STOCK_LANDINGS_COLUMNS, "length_covered", "bio_selected")
 
 
