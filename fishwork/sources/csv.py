@@ -1,12 +1,14 @@
 """Semicolon CSV in and out, the dialect of the work-plan files.
 
 The dialect: ";" between fields, a decimal comma in numbers, a header row,
-no row names, and ``NA`` for a missing value.
+no row names, and ``NA`` for a missing value.  A report is one file named
+``<yyyyMMdd_HHmmss>_<report>.csv``.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,17 @@ from pyspark.sql import types as T
 
 from fishwork.functions.expressions import number_text
 
-CSV_OPTIONS = {"sep": ";", "header": "true", "nullValue": "NA", "quote": '"', "escape": '"'}
+# Text is written and read back exactly: Spark's writer would otherwise trim
+# leading and trailing spaces, and padded keys must survive a round trip.
+CSV_OPTIONS = {
+    "sep": ";",
+    "header": "true",
+    "nullValue": "NA",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -48,16 +60,40 @@ def report_name(name: str, at: float | None = None) -> str:
     return f"{stamp}_{name}.csv"
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def write_report(df: DataFrame, directory: str, name: str, at: float | None = None) -> str:
-    """Write one report in the semicolon dialect and return its path.
+    """Write one report as the file ``<directory>/<yyyyMMdd_HHmmss>_<name>.csv`` and return its path.
 
     A report has a few rows per template stock, so it is written as a single
-    part file inside the ``<yyyyMMdd_HHmmss>_<name>.csv`` folder.
+    part file into a scratch folder of its own beside the target, and that
+    part file is then moved to the report name with the Hadoop file system of
+    the target (local disk, HDFS or an object store).  Only the scratch folder
+    made here is removed.  Row order is kept, so a sorted report stays sorted.
     """
-    path = f"{directory.rstrip('/')}/{report_name(name, at)}"
+    spark = df.sparkSession
+    target = f"{directory.rstrip('/')}/{report_name(name, at)}"
+    scratch = f"{directory.rstrip('/')}/_writing_{name}_{uuid.uuid4().hex}"
     out = df.select(*[_report_column(f) for f in df.schema.fields])
-    out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return path
+    out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(scratch)
+    fs, scratch_path = _hadoop_fs(spark, scratch)
+    _, target_path = _hadoop_fs(spark, target)
+    if fs.exists(target_path):
+        raise FileExistsError(target)
+    parts = [st.getPath() for st in fs.listStatus(scratch_path) if st.getPath().getName().startswith("part-")]
+    if parts:
+        if not fs.rename(parts[0], target_path):
+            raise OSError(f"could not move the report to {target}")
+    else:
+        stream = fs.create(target_path, False)
+        stream.write(bytearray((";".join(df.columns) + "\n").encode("utf-8")))
+        stream.close()
+    fs.delete(scratch_path, True)
+    return target
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

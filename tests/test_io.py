@@ -30,13 +30,13 @@ def test_report_round_trip_uses_decimal_comma(spark, scratch_dir):
         T.StructField("n", T.IntegerType()),
         T.StructField("note", T.StringType()),
     ])
-    rows = [("ICCAT", 1 / 3, 4, 'with "quotes"; and semicolon'), ("IOTC", 2.5, None, "")]
+    rows = [("ICCAT", 1 / 3, 4, 'with "quotes"; and semicolon'), ("IOTC", 2.5, None, ""), ("WCPFC", 0.0, 1, " padded ")]
     df = spark.createDataFrame(rows, schema)
     path = write_report(df, scratch_dir, "table_2_5", at=0)
     assert os.path.basename(path) == report_name("table_2_5", at=0)
-    parts = [p for p in os.listdir(path) if p.endswith(".csv")]
-    assert len(parts) == 1
-    text = open(os.path.join(path, parts[0]), encoding="utf-8").read()
+    assert os.path.isfile(path)
+    assert [f for f in os.listdir(scratch_dir) if not f.startswith(".")] == [os.path.basename(path)]
+    text = open(path, encoding="utf-8").read()
     assert text.splitlines()[0] == "rfmo;avg_psu;n;note"
     assert "0,333333333333333" in text and "2,5" in text
     back = read_report(spark, path, schema).collect()
@@ -44,3 +44,19 @@ def test_report_round_trip_uses_decimal_comma(spark, scratch_dir):
     assert got[0][:3] == ("ICCAT", pytest.approx(0.333333333333333), 4)
     assert got[0][3] == 'with "quotes"; and semicolon'
     assert got[1][:3] == ("IOTC", 2.5, None)
+    assert got[2] == ("WCPFC", 0.0, 1, " padded ")
+
+
+def test_report_keeps_row_order_and_refuses_to_overwrite(spark, scratch_dir):
+    df = spark.range(0, 1000, numPartitions=7).selectExpr("CAST(id AS INT) AS n").orderBy("n")
+    path = write_report(df, scratch_dir, "ordered", at=0)
+    lines = open(path, encoding="utf-8").read().splitlines()
+    assert lines[0] == "n" and lines[1:] == [str(i) for i in range(1000)]
+    with pytest.raises(Exception):
+        write_report(df, scratch_dir, "ordered", at=0)
+
+
+def test_empty_report_has_its_header(spark, scratch_dir):
+    df = spark.createDataFrame([], "rfmo string, avg_psu double")
+    path = write_report(df, scratch_dir, "empty", at=0)
+    assert open(path, encoding="utf-8").read().splitlines()[0] == "rfmo;avg_psu"
