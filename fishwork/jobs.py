@@ -20,7 +20,7 @@ from fishwork.plans import landings as _landings
 from fishwork.plans import logbook as _logbook
 from fishwork.plans import observer as _observer
 from fishwork.plans import reports as _reports
-from fishwork.session import run_dir
+from fishwork.session import run_dir, shared_dir
 from fishwork.sources.csv import write_report
 from fishwork.sources.tables import Tables
 
@@ -285,6 +285,7 @@ def build_reports(
     so the written file and the returned rows are the same computation.
     """
     t = _t(spark, tables_dir)
+    shared_dir(spark)
     out = output_dir or run_dir(spark, "work_plan_reports")
     counts = _counts(t, plan).checkpoint(eager=True)
     stocks = _reports.stocks_table(

@@ -32,19 +32,27 @@ def build_session(master: str | None = None, app_name: str = "fishwork", shuffle
     return builder.getOrCreate()
 
 
+class SharedFolderMissing(RuntimeError):
+    """A cluster session has no shared folder for checkpoints and written tables."""
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of the cluster, as named by ``spark.checkpoint.dir``.
 
-    Report files, written tables and streaming checkpoints go below it, so
-    they survive the loss of an executor.  When the setting is absent (a
-    local session, as in tests), a fresh local folder is created and
-    registered as the checkpoint folder.
+    Report files, written tables, checkpoints and stream state go below it,
+    so they survive the loss of an executor.  A cluster session must name it;
+    only a local session (tests, a laptop) without the setting gets a fresh
+    local folder, registered as its checkpoint folder.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise SharedFolderMissing("set spark.checkpoint.dir to a folder every executor can reach")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fishwork-"))
         path = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
