@@ -114,9 +114,5 @@ class WorkPlan:
     def seine_target_years(self) -> tuple[int, ...]:
         return self.target_years or self.reference_years
 
-    def aliases_for(self, rfmo: str) -> list[tuple[str, str]]:
-        """(source name, template name) pairs that apply to one RFMO."""
-        return [(src, tpl) for r, src, tpl in self.species_aliases if r is None or r == rfmo]
-
 
 DEFAULT_PLAN = WorkPlan()

@@ -9,38 +9,16 @@ report files are written as one part file each.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fishwork.config import WorkPlan
-from fishwork.functions.expressions import alias_comment, number_text, ocean_rfmo
+from fishwork.functions.expressions import alias_comment, join_text, number_text, ocean_rfmo
 from fishwork.plans import landings, logbook, observer
 
 
-@dataclass
-class SamplingInputs:
-    """Observer and port tables the sampling flags and Table 2.2 are built from."""
-
-    seine_lengths: DataFrame
-    longline_catches: DataFrame
-    observer_trips: DataFrame
-    observer_vessels: DataFrame
-    port_lengths: DataFrame | None = None
-    landing_trips: DataFrame | None = None
-    logbook_vessels: DataFrame | None = None
-
-    def sample_counts(self, plan: WorkPlan) -> DataFrame:
-        return observer.sample_counts(
-            self.seine_lengths, self.longline_catches, self.observer_trips, self.observer_vessels, plan
-        )
-
-    def port_totals(self, plan: WorkPlan) -> DataFrame:
-        return logbook.port_length_totals(self.port_lengths, self.landing_trips, self.logbook_vessels, plan)
-
-
 def variable_means_from(counts: DataFrame, plan: WorkPlan) -> DataFrame:
+    """Variable means from the merged sample counts: fill missing years and variables, then average."""
     means = observer.variable_means(observer.fill_sample_counts(counts, plan), plan)
     return observer.maybe_alias_samples(means, plan)
 
@@ -141,7 +119,6 @@ def biological_variables_table(means: DataFrame, template: DataFrame, plan: Work
         "rfmo", "species"
     ).distinct()
     kept = means.join(listed, ["rfmo", "species"], "left_semi")
-    scheme = f"{plan.observation_type}_{plan.scheme_type}"
     return kept.select(
         F.lit(plan.ms).alias("ms"),
         F.lit(plan.implementation_label).alias("implementation_years"),
@@ -153,7 +130,7 @@ def biological_variables_table(means: DataFrame, template: DataFrame, plan: Work
         F.lit("").alias("end_user_request"),
         F.lit(plan.observation_type).alias("observation_type"),
         F.lit(plan.scheme_type).alias("scheme_type"),
-        F.lit(scheme).alias("scheme_id"),
+        join_text(F.lit(plan.observation_type), F.lit(plan.scheme_type)).alias("scheme_id"),
         F.lit("").alias("planned"),
         F.lit("").alias("n_to_sample"),
         F.lit("N").alias("regional_plan"),
@@ -176,7 +153,3 @@ def error_rfmo_counts(counts: DataFrame, port_totals: DataFrame, assigned_trips:
         F.lit("landing_trips").alias("source"), "n_error"
     )
     return unmapped(counts, "sample_counts").unionByName(unmapped(port_totals, "port_length_totals")).unionByName(trips)
-
-
-def rfmo_of_ocean(df: DataFrame, plan: WorkPlan) -> DataFrame:
-    return df.withColumn("rfmo", ocean_rfmo("ocean_code", plan))

@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,11 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d*)$")
 _BATCH_ROWS = 10_000
 
+# The decoder runs in the executors' Python workers.  Shipping this module's
+# code with each task, instead of a reference to it, lets workbook reads run
+# where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class WorkbookError(ValueError):
     """A workbook lacks the requested sheet or one of the requested headers."""
