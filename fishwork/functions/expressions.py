@@ -132,8 +132,8 @@ def vessel_type_label(code: Column | str, plan: WorkPlan) -> Column:
 
 
 def landings_text(col: Column | str, missing: str = "None") -> Column:
-    """Tonnes truncated toward zero, as integer text; null shows as ``missing``."""
-    return F.coalesce(_col(col).cast("long").cast("string"), F.lit(missing))
+    """Tonnes truncated toward zero, as integer text; null (or a value that is not finite) shows as ``missing``."""
+    return F.coalesce(_col(col).try_cast("long").cast("string"), F.lit(missing))
 
 
 def number_text(col: Column | str, missing: str | None = None) -> Column:
