@@ -57,3 +57,16 @@ def test_workbook_checks_write_the_relinked_sheet(spark, data_root, scratch_dir)
     back = read_report(spark, path, relinked.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, relinked.collect()), key=str)
     assert len(checks.controls) == 11
+
+
+def test_command_line_runs_both_jobs(spark, data_root, scratch_dir, capsys):
+    from fishwork.__main__ import main
+
+    tables = f"{data_root}/odd"
+    assert main(["reports", "--tables", tables, "--out", f"{scratch_dir}/r"]) == 0
+    out = capsys.readouterr().out.splitlines()
+    assert [line.split("\t")[0] for line in out] == ["table_2_1", "table_2_2", "table_2_5"]
+    assert all(os.path.isfile(line.split("\t")[1]) for line in out)
+    assert main(["checks", "--tables", tables, "--out", f"{scratch_dir}/c"]) == 0
+    out = capsys.readouterr().out.splitlines()
+    assert out[0].startswith("relinked_stocks\t") and len(out) == 12
