@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -133,3 +133,27 @@ def contingency(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame
 def count_distinct_with_null(col: str) -> Column:
     """Distinct values of ``col`` in a group, a null counting as one more value."""
     return F.count_distinct(F.col(col)) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))
+
+
+_POSITION_BITS = 33
+
+
+def with_ordinal(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add ``name``, a consecutive ordinal in the current row order (file order right after a read).
+
+    Computed in parallel: ``monotonically_increasing_id`` holds each row's
+    partition in its upper bits and its position within the partition in the
+    lower bits.  Each partition's offset is a running total over the
+    per-partition row counts, one row per partition, broadcast back to the
+    rows; no data moves to a single task.
+    """
+    tagged = df.withColumn("__id", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("__id"), _POSITION_BITS)
+    position = F.col("__id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One row per input partition: a bounded side, safe to broadcast.
+    joined = tagged.join(F.broadcast(offsets), part == offsets["__part"])
+    ordinal = (F.col("__offset") + position + F.lit(start)).alias(name)
+    return joined.select(*[tagged[c] for c in df.columns], ordinal)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fishwork.functions.expressions import number_text
+from fishwork.operators.relational import with_ordinal
 
 # Text is written and read back exactly: Spark's writer would otherwise trim
 # leading and trailing spaces, and padded keys must survive a round trip.
@@ -99,3 +100,17 @@ def write_report(df: DataFrame, directory: str, name: str, at: float | None = No
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a report written by :func:`write_report`."""
     return read_semicolon_csv(spark, path, schema)
+
+
+TEMPLATE_COLUMNS = ("region", "rfmo", "species", "area")
+
+
+def read_stock_template(spark: SparkSession, path: str) -> DataFrame:
+    """The stock template from its semicolon CSV file (Region;RFMO;Species;Area, with a header).
+
+    Columns are taken by position and kept as text; ``template_row`` numbers
+    the rows from 1 in file order, which Table 2.1 follows.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in TEMPLATE_COLUMNS])
+    raw = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return with_ordinal(raw, "template_row").select("template_row", *TEMPLATE_COLUMNS)

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from fishwork.sources.csv import read_report, report_name, write_report
+from fishwork.sources.csv import read_report, read_stock_template, report_name, write_report
 from fishwork.sources.schemas import SCHEMAS
 from fishwork.sources.tables import SchemaMismatch, Tables, check_schema
 
@@ -60,3 +60,34 @@ def test_empty_report_has_its_header(spark, scratch_dir):
     df = spark.createDataFrame([], "rfmo string, avg_psu double")
     path = write_report(df, scratch_dir, "empty", at=0)
     assert open(path, encoding="utf-8").read().splitlines()[0] == "rfmo;avg_psu"
+
+
+def test_ordinal_follows_row_order_across_partitions(spark):
+    from fishwork.operators.relational import with_ordinal
+
+    df = spark.range(0, 1000, numPartitions=7).union(spark.range(5000, 5003, numPartitions=2))
+    got = [(r.id, r.n) for r in with_ordinal(df, "n").orderBy("n").collect()]
+    expected_ids = list(range(1000)) + [5000, 5001, 5002]
+    assert got == list(zip(expected_ids, range(1, 1004)))
+
+
+def test_stock_template_csv_numbers_rows_in_file_order(spark, scratch_dir):
+    # A made-up template: the first rows name real RFMOs, the rest are numbered filler.
+    rows = ["Other regions;ICCAT;Thunnus albacares;All areas", "Other regions;IOTC;Carcharhinus spp.;All areas",
+            "Mediterranean;GFCM; Sarda sarda ;GSA 7", "Other regions;ICCAT;NA;North"]
+    rows += [f"Other regions;ICCAT;Species {i:03d};All areas" for i in range(60)]
+    path = f"{scratch_dir}/template.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Region;RFMO;Species;Area\n" + "\n".join(rows) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+        template = read_stock_template(spark, path)
+        assert template.rdd.getNumPartitions() > 1
+        got = [tuple(r) for r in template.orderBy("template_row").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r[0] for r in got] == list(range(1, len(rows) + 1))
+    assert got[2] == (3, "Mediterranean", "GFCM", " Sarda sarda ", "GSA 7")
+    assert got[3][3] is None
+    assert [r[3] for r in got[4:]] == [f"Species {i:03d}" for i in range(60)]
