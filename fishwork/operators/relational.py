@@ -94,40 +94,23 @@ def frequency(df: DataFrame, col: str, name: str = "n") -> DataFrame:
 def contingency(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """Two-way counts over every pair of non-null levels, empty cells as 0.
 
-    The levels of each column are its distinct non-null values, taken over all
-    rows (a row whose other column is null still contributes its level), as a
-    cross-tabulation does.  Pair counts are aggregated in parallel; only the
-    distinct level pairs, at most |levels(row)| x |levels(col)| small rows, are
-    gathered into one group to lay out the grid.
+    The levels of each column are its distinct non-null values over all rows
+    (a row whose other column is null still contributes its level), as a
+    cross-tabulation does.  Pair counts are aggregated in parallel, and the
+    grid is laid out per row level, which stays distributed: only the set of
+    ``col`` levels, one small array, reaches the tasks, through a scalar
+    subquery.  Pass the column with fewer levels (a Y/N flag) as ``col``.
     """
-    pairs = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("__n"))
-    cell = F.struct(F.col(row).alias("r"), F.col(col).alias("c"), F.col("__n").alias("n"))
-    gathered = pairs.agg(
-        F.array_sort(F.collect_set(F.col(row))).alias("__rows"),
-        F.array_sort(F.collect_set(F.col(col))).alias("__cols"),
-        F.collect_list(F.when(F.col(row).isNotNull() & F.col(col).isNotNull(), cell)).alias("__cells"),
+    pairs = (
+        df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+        .groupBy(row, col)
+        .agg(F.count(F.lit(1)).alias("__n"))
     )
-    grid = F.flatten(
-        F.transform(
-            "__rows",
-            lambda r: F.transform(
-                "__cols",
-                lambda c: F.struct(
-                    r.alias(row),
-                    c.alias(col),
-                    F.coalesce(
-                        F.aggregate(
-                            F.filter("__cells", lambda x: (x["r"] == r) & (x["c"] == c)),
-                            F.lit(0).cast("long"),
-                            lambda acc, x: acc + x["n"],
-                        ),
-                        F.lit(0).cast("long"),
-                    ).alias(name),
-                ),
-            ),
-        )
+    col_levels = df.where(F.col(col).isNotNull()).agg(F.array_sort(F.collect_set(col))).scalar()
+    grid = df.where(F.col(row).isNotNull()).select(row).distinct().select(row, F.explode(col_levels).alias(col))
+    return grid.join(pairs, [row, col], "left").select(
+        row, col, F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias(name)
     )
-    return gathered.select(F.inline(grid))
 
 
 def count_distinct_with_null(col: str) -> Column:
