@@ -137,16 +137,27 @@ def landings_text(col: Column | str, missing: str = "None") -> Column:
 
 
 def number_text(col: Column | str, missing: str | None = None) -> Column:
-    """A double as text with at most 15 significant digits and no padding zeros.
-
-    ``format_string('%.15g')`` pads with zeros ("25.0000000000000"), which the
-    two ``regexp_replace`` calls strip, also in front of an exponent.
+    """A double as text with at most 15 significant digits, correctly rounded, without padding zeros.
+
+    Between 1e-4 and 1e15 in magnitude the digits come from ``format_number``
+    with a pattern of as many fraction digits as 15 significant digits need;
+    it rounds the exact binary value, half to even.  (``format_string`` with
+    ``%.15g`` rounds the shortest decimal form instead and is one off in the
+    last digit for a few values in a hundred.)  Smaller and larger numbers are
+    written in scientific notation, trimmed the same way.
     """
     c = _col(col)
-    text = F.format_string("%.15g", c)
-    text = F.regexp_replace(text, r"(\.[0-9]*?)0+(e|$)", "$1$2")
-    text = F.regexp_replace(text, r"\.(e|$)", "$1")
-    text = F.when(c.isNotNull() & ~F.isnan(c), text).when(F.isnan(c), F.lit("NaN"))
+    magnitude = F.floor(F.log10(F.abs(c)))
+    decimals = F.greatest(F.lit(14) - magnitude, F.lit(0)).cast("int")
+    pattern = F.when(decimals > 0, F.concat(F.lit("0."), F.repeat(F.lit("#"), decimals))).otherwise(F.lit("0"))
+    plain = F.call_function("format_number", c, pattern)
+    scientific = F.format_string("%.15g", c)
+    scientific = F.regexp_replace(scientific, r"(\.[0-9]*?)0+(e|$)", "$1$2")
+    scientific = F.regexp_replace(scientific, r"\.(e|$)", "$1")
+    # Values that round to 1e15 or more are written in scientific notation, as %g does.
+    in_range = (F.abs(c) >= F.lit(1e-4)) & (F.abs(c) < F.lit(999999999999999.5))
+    text = F.when(c == 0, F.lit("0")).when(in_range, plain).otherwise(scientific)
+    text = F.when(F.isnan(c), F.lit("NaN")).when(c.isNotNull(), text)
     return text if missing is None else F.coalesce(text, F.lit(missing))
 
 

@@ -102,6 +102,8 @@ def test_zero_eu_total_has_no_share(spark):
 
 
 def _python_text(x: float) -> str:
+    if x == 0:
+        return "0"
     text = f"{x:.15g}"
     if "e" in text:
         mantissa, exp = text.split("e")
@@ -115,9 +117,10 @@ def _python_text(x: float) -> str:
 
 def test_number_text_has_15_significant_digits_and_no_padding(spark):
     rng = random.Random(7)
-    values = [0.0, 1.0, -1.0, 25.0, 100000.0, 1 / 3, 2 / 3, 100 / 7, 123456789012.5, 0.1 + 0.2, 1e-5, 12345.678, 99.99999999999999]
-    values += [rng.uniform(0, 100) for _ in range(200)]
-    values += [rng.randint(0, 10**6) / rng.randint(1, 97) for _ in range(200)]
+    values = [0.0, -0.0, 1.0, -1.0, 25.0, 100000.0, 1 / 3, 2 / 3, 100 / 7, 123456789012.5, 0.1 + 0.2, 1e-5, 12345.678,
+              99.99999999999999, 47.95554731462835, 0.00012345678901234567, 2.5e-7, 3e15, 999999999999999.9, -47.5]
+    values += [rng.uniform(0, 100) for _ in range(2000)]
+    values += [rng.randint(0, 10**6) / rng.randint(1, 97) for _ in range(2000)]
     values += [float(rng.randint(0, 10**9)) for _ in range(50)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
     got = {r.i: r.t for r in df.select("i", number_text("x").alias("t")).collect()}
@@ -128,7 +131,7 @@ def test_number_text_has_15_significant_digits_and_no_padding(spark):
             assert not text.endswith("0"), text
         digits = text.split("e")[0].replace("-", "").replace(".", "").lstrip("0")
         assert len(digits) <= 15, text
-        if 1e-4 <= abs(v) < 1e15 and v == round(v, 6):
+        if v == 0 or 1e-4 <= abs(v) < 999999999999999.5:
             assert text == _python_text(v), (v, text)
 
 
