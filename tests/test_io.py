@@ -91,3 +91,21 @@ def test_stock_template_csv_numbers_rows_in_file_order(spark, scratch_dir):
     assert got[2] == (3, "Mediterranean", "GFCM", " Sarda sarda ", "GSA 7")
     assert got[3][3] is None
     assert [r[3] for r in got[4:]] == [f"Species {i:03d}" for i in range(60)]
+
+
+def test_load_checks_the_stored_schema_once(spark, scratch_dir):
+    from fishwork.sources.tables import load_table
+
+    good = f"{scratch_dir}/good"
+    rows = [(1, "Other regions", "ICCAT", "Thunnus albacares", "All areas")]
+    spark.createDataFrame(rows, "template_row int, region string, rfmo string, species string, area string").write.parquet(
+        f"{good}/stock_template.parquet"
+    )
+    assert [tuple(r) for r in load_table(spark, good, "stock_template").collect()] == rows
+    assert [tuple(r) for r in load_table(spark, good, "stock_template").collect()] == rows
+    bad = f"{scratch_dir}/bad"
+    spark.createDataFrame([("1", "Other regions")], "template_row string, region string").write.parquet(
+        f"{bad}/stock_template.parquet"
+    )
+    with pytest.raises(SchemaMismatch, match="template_row is string"):
+        load_table(spark, bad, "stock_template")
