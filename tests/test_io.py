@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from fishwork.operators.relational import with_ordinal
 from fishwork.sources.csv import read_report, read_stock_template, report_name, write_report
 from fishwork.sources.schemas import SCHEMAS
-from fishwork.sources.tables import SchemaMismatch, Tables, check_schema
+from fishwork.sources.tables import SchemaMismatch, Tables, check_schema, load_table
 
 
 def test_tables_load_with_declared_schema(spark, data_root):
@@ -63,8 +64,6 @@ def test_empty_report_has_its_header(spark, scratch_dir):
 
 
 def test_ordinal_follows_row_order_across_partitions(spark):
-    from fishwork.operators.relational import with_ordinal
-
     df = spark.range(0, 1000, numPartitions=7).union(spark.range(5000, 5003, numPartitions=2))
     got = [(r.id, r.n) for r in with_ordinal(df, "n").orderBy("n").collect()]
     expected_ids = list(range(1000)) + [5000, 5001, 5002]
@@ -94,8 +93,6 @@ def test_stock_template_csv_numbers_rows_in_file_order(spark, scratch_dir):
 
 
 def test_load_checks_the_stored_schema_once(spark, scratch_dir):
-    from fishwork.sources.tables import load_table
-
     good = f"{scratch_dir}/good"
     rows = [(1, "Other regions", "ICCAT", "Thunnus albacares", "All areas")]
     spark.createDataFrame(rows, "template_row int, region string, rfmo string, species string, area string").write.parquet(
