@@ -2,11 +2,14 @@
 
     spark-submit --py-files fishwork.zip -m fishwork reports --tables DIR [--out DIR] [--years 2018 2019 2020]
     python -m fishwork checks --tables DIR [--out DIR]
+    python -m fishwork query landings_detail --tables DIR [--out DIR]
 
 ``reports`` writes Tables 2.1, 2.2 and 2.5 as report files; ``checks``
 relinks the filled-in stocks sheet, writes it, and prints how many rows each
-control returned.  Without ``--out`` the files go below the session's shared
-folder (``spark.checkpoint.dir``).
+control returned; ``query`` writes the result of one named query (an
+extract, an intermediate count or a control) as a report file.  Without
+``--out`` the files go below the session's shared folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -16,13 +19,16 @@ import sys
 from dataclasses import replace
 
 from fishwork.config import DEFAULT_PLAN
-from fishwork.jobs import build_reports, check_workbook
-from fishwork.session import build_session
+from fishwork import jobs
+from fishwork.jobs import QUERY_NAMES, build_reports, check_workbook
+from fishwork.session import build_session, run_dir
+from fishwork.sources.csv import write_report
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="fishwork", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["reports", "checks"])
+    parser.add_argument("command", choices=["reports", "checks", "query"])
+    parser.add_argument("name", nargs="?", choices=QUERY_NAMES, help="query to run, with the query command")
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", default=None, help="folder for the report files")
     parser.add_argument("--years", type=int, nargs="+", default=None, help="reference years")
@@ -43,6 +49,11 @@ def main(argv: list[str] | None = None) -> int:
         run = build_reports(spark, args.tables, output_dir=args.out, plan=plan)
         for report, path in sorted(run.files.items()):
             print(f"{report}\t{path}")
+    elif args.command == "query":
+        if args.name is None:
+            raise SystemExit("query needs a query name")
+        df = getattr(jobs, args.name)(spark, args.tables, plan=plan)
+        print(f"{args.name}\t{write_report(df, args.out or run_dir(spark, args.name), args.name)}")
     else:
         checks, path = check_workbook(spark, args.tables, output_dir=args.out, plan=plan)
         print(f"relinked_stocks\t{path}")

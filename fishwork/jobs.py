@@ -355,3 +355,20 @@ missing_stocks_by_region = _control("missing_stocks_by_region")
 orphan_stocks = _control("orphan_stocks")
 orphan_stocks_by_region = _control("orphan_stocks_by_region")
 matched_stocks_by_region = _control("matched_stocks_by_region")
+
+
+# Queries that return a table of their own, by name, for the command line.
+QUERY_NAMES = (
+    "eu_species_totals", "consolidated_fleet_landings", "fleet_shares", "national_share",
+    "national_average_landings", "template_species_names", "stock_landings", "stocks_table",
+    "seine_bycatch_samples", "seine_target_samples", "longline_samples", "longline_catch_profiles",
+    "seine_variable_counts", "longline_variable_counts", "sample_counts", "filled_sample_counts",
+    "variable_means", "covered_at_sea", "port_length_samples", "port_length_totals", "covered_in_port",
+    "length_coverage", "stock_sampling_flags", "biological_variables_table", "landings_detail",
+    "landing_trips_extract", "trip_rfmo_assignment", "annual_trip_counts", "sampling_frame_table",
+    "vessels_by_year", "observed_seine_trips", "longline_vessel_length_classes", "longline_fleet_activity",
+    "error_rfmo_counts", "relinked_stocks", "selected_stock_consistency", "variables_per_stock",
+    "threshold_by_coverage", "major_threshold_by_coverage", "uncovered_major_stocks", "reconcile_plan",
+    "missing_stocks", "missing_stocks_by_region", "orphan_stocks", "orphan_stocks_by_region",
+    "matched_stocks_by_region",
+)

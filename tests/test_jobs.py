@@ -70,3 +70,15 @@ def test_command_line_runs_both_jobs(spark, data_root, scratch_dir, capsys):
     assert main(["checks", "--tables", tables, "--out", f"{scratch_dir}/c"]) == 0
     out = capsys.readouterr().out.splitlines()
     assert out[0].startswith("relinked_stocks\t") and len(out) == 12
+
+
+def test_command_line_writes_one_query(spark, data_root, scratch_dir, capsys):
+    from fishwork.__main__ import main
+
+    tables = f"{data_root}/odd"
+    assert main(["query", "landings_detail", "--tables", tables, "--out", scratch_dir]) == 0
+    name, path = capsys.readouterr().out.strip().split("\t")
+    assert name == "landings_detail" and path.endswith("_landings_detail.csv")
+    expected = jobs.landings_detail(spark, tables)
+    back = read_report(spark, path, expected.schema)
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in expected.collect()]
