@@ -7,7 +7,8 @@
 ``reports`` writes Tables 2.1, 2.2 and 2.5 as report files; ``checks``
 relinks the filled-in stocks sheet, writes it, and prints how many rows each
 control returned; ``query`` writes the result of one named query (an
-extract, an intermediate count or a control) as a report file.  Without
+extract, an intermediate count or a control) in parallel, as a folder of
+part files.  Without
 ``--out`` the files go below the session's shared folder
 (``spark.checkpoint.dir``).
 """
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.name is None:
             raise SystemExit("query needs a query name")
         df = getattr(jobs, args.name)(spark, args.tables, plan=plan)
-        print(f"{args.name}\t{write_report(df, args.out or run_dir(spark, args.name), args.name)}")
+        path = write_report(df, args.out or run_dir(spark, args.name), args.name, single_file=False)
+        print(f"{args.name}\t{path}")
     else:
         checks, path = check_workbook(spark, args.tables, output_dir=args.out, plan=plan)
         print(f"relinked_stocks\t{path}")

@@ -67,19 +67,25 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def write_report(df: DataFrame, directory: str, name: str, at: float | None = None) -> str:
-    """Write one report as the file ``<directory>/<yyyyMMdd_HHmmss>_<name>.csv`` and return its path.
-
-    A report has a few rows per template stock, so it is written as a single
-    part file into a scratch folder of its own beside the target, and that
-    part file is then moved to the report name with the Hadoop file system of
-    the target (local disk, HDFS or an object store).  Only the scratch folder
-    made here is removed.  Row order is kept, so a sorted report stays sorted.
+def write_report(df: DataFrame, directory: str, name: str, at: float | None = None, single_file: bool = True) -> str:
+    """Write one report as ``<directory>/<yyyyMMdd_HHmmss>_<name>.csv`` and return its path.
+
+    A report has a few rows per template stock, so by default it is written
+    as a single part file into a scratch folder of its own beside the target,
+    and that part file is then moved to the report name with the Hadoop file
+    system of the target (local disk, HDFS or an object store).  Only the
+    scratch folder made here is removed.  Row order is kept, so a sorted
+    report stays sorted.  A result that grows with the data (an extract)
+    takes ``single_file=False``: it is written in parallel as a folder of
+    that name holding one part file per partition, in partition order.
     """
     spark = df.sparkSession
     target = f"{directory.rstrip('/')}/{report_name(name, at)}"
-    scratch = f"{directory.rstrip('/')}/_writing_{name}_{uuid.uuid4().hex}"
     out = df.select(*[_report_column(f) for f in df.schema.fields])
+    if not single_file:
+        out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+        return target
+    scratch = f"{directory.rstrip('/')}/_writing_{name}_{uuid.uuid4().hex}"
     out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(scratch)
     fs, scratch_path = _hadoop_fs(spark, scratch)
     _, target_path = _hadoop_fs(spark, target)

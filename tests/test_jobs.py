@@ -81,4 +81,4 @@ def test_command_line_writes_one_query(spark, data_root, scratch_dir, capsys):
     assert name == "landings_detail" and path.endswith("_landings_detail.csv")
     expected = jobs.landings_detail(spark, tables)
     back = read_report(spark, path, expected.schema)
-    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in expected.collect()]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
