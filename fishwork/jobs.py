@@ -332,7 +332,7 @@ def workbook_checks(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAU
 
 def _control(name: str):
     def job(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
-        return _controls.workbook_checks(*_sheets(spark, tables_dir), plan).controls[name]
+        return _controls.control(name, *_sheets(spark, tables_dir), plan)
 
     job.__name__ = name
     job.__doc__ = f"Control {name.replace('_', ' ')} of a filled-in workbook."
@@ -341,7 +341,8 @@ def _control(name: str):
 
 def relinked_stocks(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
     """Stocks sheet with its selection flag recomputed from the variables sheet."""
-    return _controls.workbook_checks(*_sheets(spark, tables_dir), plan).relinked
+    stocks, variables = _sheets(spark, tables_dir)
+    return _controls.relinked_stocks(_controls.drop_guidance(stocks), _controls.drop_guidance(variables))
 
 
 selected_stock_consistency = _control("selected_stock_consistency")

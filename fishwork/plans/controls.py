@@ -125,19 +125,26 @@ def matched_stocks_by_region(reconciled: DataFrame) -> DataFrame:
     )
 
 
-CONTROL_NAMES = (
-    "selected_stock_consistency",
-    "variables_per_stock",
-    "threshold_by_coverage",
-    "major_threshold_by_coverage",
-    "uncovered_major_stocks",
-    "reconcile_plan",
-    "missing_stocks",
-    "missing_stocks_by_region",
-    "orphan_stocks",
-    "orphan_stocks_by_region",
-    "matched_stocks_by_region",
-)
+# How each control is built from the two sheets (guidance rows already dropped).
+CONTROLS = {
+    "selected_stock_consistency": lambda s, v, plan: selected_stock_consistency(relinked_stocks(s, v), v),
+    "variables_per_stock": lambda s, v, plan: variables_per_stock(v),
+    "threshold_by_coverage": lambda s, v, plan: threshold_by_coverage(s),
+    "major_threshold_by_coverage": lambda s, v, plan: major_threshold_by_coverage(s, plan),
+    "uncovered_major_stocks": lambda s, v, plan: uncovered_major_stocks(s, plan),
+    "reconcile_plan": lambda s, v, plan: reconcile_plan(s, v),
+    "missing_stocks": lambda s, v, plan: missing_stocks(reconcile_plan(s, v)),
+    "missing_stocks_by_region": lambda s, v, plan: missing_stocks_by_region(reconcile_plan(s, v)),
+    "orphan_stocks": lambda s, v, plan: orphan_stocks(reconcile_plan(s, v)),
+    "orphan_stocks_by_region": lambda s, v, plan: orphan_stocks_by_region(reconcile_plan(s, v)),
+    "matched_stocks_by_region": lambda s, v, plan: matched_stocks_by_region(reconcile_plan(s, v)),
+}
+CONTROL_NAMES = tuple(CONTROLS)
+
+
+def control(name: str, stocks_sheet: DataFrame, variables_sheet: DataFrame, plan: WorkPlan) -> DataFrame:
+    """One control of a filled-in workbook, built on its own; guidance rows are dropped first."""
+    return CONTROLS[name](drop_guidance(stocks_sheet), drop_guidance(variables_sheet), plan)
 
 
 @dataclass
