@@ -139,39 +139,36 @@ def _flatten(parts: dict[str, tuple[Column, Column, Column]]) -> dict[str, Colum
 
 
 def part_aggregates() -> list[Column]:
-    """Combine parts of many rows; the result is again a part, so this nests."""
+    """Combine parts of many rows; the result is again a part, so this nests.
+
+    Written as SQL expressions: one parse each instead of a dozen small
+    Column calls, which keeps building the plan quick.
+    """
     aggs = []
     for p in PART_NAMES:
         aggs += [
-            F.max(F.col(f"{p}_gate").cast("int")).cast("boolean").alias(f"{p}_gate"),
-            F.sum(f"{p}_n").alias(f"{p}_n"),
-            F.sum(f"{p}_nulls").alias(f"{p}_nulls"),
+            F.expr(f"bool_or({p}_gate) AS {p}_gate"),
+            F.expr(f"sum({p}_n) AS {p}_n"),
+            F.expr(f"sum({p}_nulls) AS {p}_nulls"),
         ]
     return aggs
 
 
-def parts_to_rows(parts: DataFrame, keys: list[str], zero_gate: Column | None = None) -> DataFrame:
+def parts_to_rows(parts: DataFrame, keys: list[str], zero_gate: str | None = None) -> DataFrame:
     """One row per key and opened variable; n is the strict sum, 0 when no row qualified.
 
-    ``zero_gate`` marks the groups that also report the variables never
-    measured at sea (Age, Fecundity) with n = 0.
+    ``zero_gate``, a SQL predicate, marks the groups that also report the
+    variables never measured at sea (Age, Fecundity) with n = 0.
     """
     entries = [
-        F.struct(
-            F.lit(VARIABLE_OF_PART[p]).alias("variable"),
-            F.coalesce(F.col(f"{p}_gate"), F.lit(False)).alias("gate"),
-            F.when(F.col(f"{p}_nulls") > 0, F.lit(None).cast("long"))
-            .otherwise(F.coalesce(F.col(f"{p}_n"), F.lit(0).cast("long")))
-            .alias("n"),
-        )
+        f"struct('{VARIABLE_OF_PART[p]}' AS variable, coalesce({p}_gate, false) AS gate, "
+        f"CASE WHEN {p}_nulls > 0 THEN CAST(NULL AS BIGINT) ELSE coalesce({p}_n, 0L) END AS n)"
         for p in PART_NAMES
     ]
     if zero_gate is not None:
-        entries += [
-            F.struct(F.lit(v).alias("variable"), zero_gate.alias("gate"), F.lit(0).cast("long").alias("n"))
-            for v in ZERO_VARIABLES
-        ]
-    return parts.select(*keys, F.inline(F.array(*entries))).where(F.col("gate")).drop("gate")
+        entries += [f"struct('{v}' AS variable, ({zero_gate}) AS gate, 0L AS n)" for v in ZERO_VARIABLES]
+    rows = F.expr(f"inline(array({', '.join(entries)}))")
+    return parts.select(*keys, rows).where(F.col("gate")).drop("gate")
 
 
 def seine_rows(seine_lengths: DataFrame, plan: WorkPlan) -> DataFrame:
@@ -315,7 +312,7 @@ def longline_variable_counts(longline_catches: DataFrame, observer_trips, observ
     trips = national_observer_trips(observer_trips, observer_vessels, plan).where(F.col("ocean_code").isNotNull())
     keys = ["year", "ocean_code", "specie_name"]
     combined = per_trip.join(trips, "trip_id").groupBy(*keys).agg(*part_aggregates())
-    return parts_to_rows(combined, keys, zero_gate=F.lit(True)).select(*keys, "variable", "n")
+    return parts_to_rows(combined, keys, zero_gate="true").select(*keys, "variable", "n")
 
 
 # --------------------------------------------------------------------------

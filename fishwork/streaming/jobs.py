@@ -77,7 +77,7 @@ def sample_count_parts(seine: DataFrame, longline: DataFrame, trips: DataFrame,
 
 def counts_from_parts(parts: DataFrame, plan: WorkPlan) -> DataFrame:
     """Sample counts from the aggregated parts: open variables per source, then the strict merge."""
-    rows = observer.parts_to_rows(parts, PART_KEYS, zero_gate=F.col("source") == "longline")
+    rows = observer.parts_to_rows(parts, PART_KEYS, zero_gate="source = 'longline'")
     return observer.merge_counts(rows.drop("source"), plan)
 
 
