@@ -96,6 +96,9 @@ class WorkPlan:
     longline_require_size: bool = False
     alias_samples: bool = False
     target_years: tuple[int, ...] | None = None
+    # Leave missing tonnages and counts out of sums and means instead of
+    # letting one of them blank the whole figure.
+    skip_nulls: bool = False
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

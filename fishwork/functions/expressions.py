@@ -177,13 +177,18 @@ def join_text(*cols: Column | str, sep: str = "_", missing: str = "NA") -> Colum
 # Aggregates
 # --------------------------------------------------------------------------
 
-def strict_sum(value: Column | str, where: Column | None = None, empty: Column | None = None) -> Column:
+def strict_sum(
+    value: Column | str, where: Column | None = None, empty: Column | None = None, strict: bool = True
+) -> Column:
     """Sum that is null as soon as one summed value is null.
 
     ``where`` restricts the rows summed; ``empty`` is the result when no row
-    qualifies (null by default, as Spark's ``sum``).
+    qualifies (null by default, as Spark's ``sum``).  With ``strict=False``
+    missing values are simply left out, as in Spark's ``sum``.
     """
     v = _col(value)
+    if not strict:
+        return F.sum(v if where is None else F.when(where, v))
     if where is not None:
         n_rows = F.count_if(where)
         n_values = F.count(F.when(where, v))
@@ -205,6 +210,8 @@ def null_count(value: Column | str, where: Column | None = None) -> Column:
     return F.count_if(cond)
 
 
-def finish_strict(total: Column | str, nulls: Column | str) -> Column:
-    """Combine a partial sum and its null count into a strict sum."""
+def finish_strict(total: Column | str, nulls: Column | str, strict: bool = True) -> Column:
+    """Combine a partial sum and its null count into a strict sum (or the plain sum, if not ``strict``)."""
+    if not strict:
+        return _col(total)
     return F.when(_col(nulls) == 0, _col(total))

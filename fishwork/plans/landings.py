@@ -73,8 +73,10 @@ def species_figures(catch_statistics: DataFrame, plan: WorkPlan) -> DataFrame:
         .withColumn("__national", national)
         .groupBy("rfmo", "species")
         .agg(
-            strict_sum("tonnes").cast(TONNES_SUM).alias("eu_tonnes"),
-            strict_sum("tonnes", where=F.col("__national")).cast(TONNES_SUM).alias("national_tonnes"),
+            strict_sum("tonnes", strict=not plan.skip_nulls).cast(TONNES_SUM).alias("eu_tonnes"),
+            strict_sum("tonnes", where=F.col("__national"), strict=not plan.skip_nulls)
+            .cast(TONNES_SUM)
+            .alias("national_tonnes"),
             F.count_if(F.col("__national")).alias("n_national"),
         )
     )
@@ -91,7 +93,7 @@ def consolidated_fleet_landings(catch_statistics: DataFrame, plan: WorkPlan) ->
         _renamed(eu_catches(catch_statistics, plan), plan)
         .withColumn("fleet", F.when(is_national(plan), national_label(plan)).otherwise(F.col("fleet")))
         .groupBy("rfmo", "species", "fleet")
-        .agg(strict_sum("tonnes").cast(TONNES_SUM).alias("tonnes"))
+        .agg(strict_sum("tonnes", strict=not plan.skip_nulls).cast(TONNES_SUM).alias("tonnes"))
     )
 
 
@@ -105,10 +107,9 @@ def fleet_shares(catch_statistics: DataFrame, plan: WorkPlan) -> DataFrame:
     """Each consolidated EU fleet's percentage of its species' EU tonnes."""
     fleets = consolidated_fleet_landings(catch_statistics, plan)
     per_species = Window.partitionBy("rfmo", "species")
-    total = F.when(
-        F.count(F.col("tonnes")).over(per_species) == F.count(F.lit(1)).over(per_species),
-        F.sum("tonnes").over(per_species),
-    )
+    total = F.sum("tonnes").over(per_species)
+    if not plan.skip_nulls:
+        total = F.when(F.count(F.col("tonnes")).over(per_species) == F.count(F.lit(1)).over(per_species), total)
     return fleets.select("rfmo", "species", "fleet", share_pct(F.col("tonnes"), total).alias("share_pct"))
 
 

@@ -86,7 +86,7 @@ def port_length_totals(port_lengths, landing_trips, logbook_vessels, plan: WorkP
     return (
         per_trip.join(_port_trips(landing_trips, logbook_vessels, plan), "trip_id")
         .groupBy("landing_year", "ocean_code", "specie_name")
-        .agg(finish_strict(F.sum("__n"), F.sum("__nulls")).alias("n_measured"))
+        .agg(finish_strict(F.sum("__n"), F.sum("__nulls"), strict=not plan.skip_nulls).alias("n_measured"))
     )
 
 

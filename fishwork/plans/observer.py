@@ -108,7 +108,7 @@ def seine_row_parts(plan: WorkPlan) -> dict[str, Column]:
         "sex": _part(sexed, F.when(sexed, count), sexed & count.isNull()),
         "mat": _part(F.lit(False), None, None),
     }
-    return _flatten(parts)
+    return _flatten(parts, plan)
 
 
 def longline_row_parts(plan: WorkPlan) -> dict[str, Column]:
@@ -126,15 +126,16 @@ def longline_row_parts(plan: WorkPlan) -> dict[str, Column]:
         "sex": _part(F.lit(True), F.when(F.col("valid_sex"), count), F.col("valid_sex") & count.isNull()),
         "mat": _part(F.lit(True), F.when(F.col("has_maturity"), count), F.col("has_maturity") & count.isNull()),
     }
-    return _flatten(parts)
+    return _flatten(parts, plan)
 
 
-def _flatten(parts: dict[str, tuple[Column, Column, Column]]) -> dict[str, Column]:
+def _flatten(parts: dict[str, tuple[Column, Column, Column]], plan: WorkPlan) -> dict[str, Column]:
+    """Parts as named columns; with ``skip_nulls`` no missing count is recorded."""
     out = {}
     for p, (gate, n, nulls) in parts.items():
         out[f"{p}_gate"] = gate
         out[f"{p}_n"] = n
-        out[f"{p}_nulls"] = nulls
+        out[f"{p}_nulls"] = F.lit(0).cast("long") if plan.skip_nulls else nulls
     return out
 
 
@@ -331,7 +332,7 @@ def sample_counts(seine_lengths, longline_catches, observer_trips, observer_vess
 def merge_counts(counts: DataFrame, plan: WorkPlan) -> DataFrame:
     """Strict sum of count rows per year, ocean, species and variable, labelled with the region."""
     return counts.groupBy("year", "ocean_code", "specie_name", "variable").agg(
-        finish_strict(F.sum("n"), null_count("n")).alias("n")
+        finish_strict(F.sum("n"), null_count("n"), strict=not plan.skip_nulls).alias("n")
     ).select("year", F.lit(plan.region).alias("region"), "ocean_code", "specie_name", "variable", "n")
 
 
@@ -369,7 +370,9 @@ def fill_sample_counts(counts: DataFrame, plan: WorkPlan) -> DataFrame:
 def variable_means(filled: DataFrame, plan: WorkPlan) -> DataFrame:
     """Mean of the filled annual counts per ocean, species and variable (null if a count is null)."""
     return filled.groupBy("ocean_code", "specie_name", "variable").agg(
-        F.when(F.count("n") == F.count(F.lit(1)), F.avg("n")).alias("mean_individuals")
+        (F.avg("n") if plan.skip_nulls else F.when(F.count("n") == F.count(F.lit(1)), F.avg("n"))).alias(
+            "mean_individuals"
+        )
     ).select(
         "ocean_code",
         ocean_rfmo("ocean_code", plan).alias("rfmo"),

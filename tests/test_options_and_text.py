@@ -147,3 +147,39 @@ def test_landings_cell_read_as_a_number(spark):
     got = [r.v for r in df.select(parse_number("t").alias("v")).collect()]
     assert got == [250.0, 200.0, 199.99, None, None, None, None, None, None, 200.0, -300.0]
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
+
+
+def test_skip_nulls_leaves_missing_values_out(spark):
+    catches = table(spark, "catch_statistics", [
+        {"record_id": 1, "rfmo": "IOTC", "year": 2018, "fleet": "EU.FRANCE", "species": "Thunnus obesus", "tonnes": 100},
+        {"record_id": 2, "rfmo": "IOTC", "year": 2019, "fleet": "EU.ESP", "species": "Thunnus obesus", "tonnes": None},
+        {"record_id": 3, "rfmo": "IOTC", "year": 2018, "fleet": "EU.ESP", "species": "Thunnus obesus", "tonnes": 300},
+    ])
+    template = _template(spark, [("Other regions", "IOTC", "Thunnus obesus", "All areas")])
+    loose = replace(PLAN, skip_nulls=True)
+    strict_row = landings.stock_landings(template, catches, PLAN).first()
+    loose_row = landings.stock_landings(template, catches, loose).first()
+    assert (strict_row.avg_landings, strict_row.eu_share) == ("33", "None")
+    assert (loose_row.avg_landings, loose_row.eu_share) == ("33", "25")
+    shares = {r.fleet: r.share_pct for r in landings.fleet_shares(catches, loose).collect()}
+    assert shares == {"EU.FRANCE_total": pytest.approx(25.0), "EU.ESP": pytest.approx(75.0)}
+
+    trips, vessels = _observer(spark)
+    seine = table(spark, "seine_lengths", [
+        {"measure_id": i, "trip_id": 1, "route_date": "2019-06-01", "sample_kind": "nontarget", "species_fao": "YFT",
+         "species_name": "Thunnus albacares", "length_cm": length, "count": count, "sex": sex}
+        for i, (length, count, sex) in enumerate([(50, 2, "Male"), (40, None, "Female")])
+    ])
+    strict_counts = dict((r.variable, r.n) for r in observer.seine_variable_counts(seine, trips, vessels, PLAN).collect())
+    loose_counts = dict((r.variable, r.n) for r in observer.seine_variable_counts(seine, trips, vessels, loose).collect())
+    assert strict_counts == {"Length": None, "Sex": None}
+    assert loose_counts == {"Length": 2, "Sex": 2}
+
+    counts = _counts(spark, [(2018, 1, "A", "Weight", 6), (2019, 1, "A", "Weight", None), (2020, 1, "A", "Weight", 3)])
+
+    def means(plan):
+        filled = observer.fill_sample_counts(counts, plan)
+        return {r.variable: r.mean_individuals for r in observer.variable_means(filled, plan).collect()}
+
+    assert means(PLAN)["Weight"] is None
+    assert means(loose)["Weight"] == pytest.approx(4.5)
