@@ -34,6 +34,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--out", default=None, help="folder for the report files")
     parser.add_argument("--years", type=int, nargs="+", default=None, help="reference years")
     parser.add_argument("--countries", type=int, nargs="+", default=None, help="flag country codes")
+    parser.add_argument("--skip-nulls", action="store_true", help="leave missing values out of sums and means")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     return parser.parse_args(argv)
 
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         plan = replace(plan, reference_years=tuple(args.years))
     if args.countries:
         plan = replace(plan, countries=tuple(args.countries))
+    if args.skip_nulls:
+        plan = replace(plan, skip_nulls=True)
     spark = build_session(master=args.master)
     if args.command == "reports":
         run = build_reports(spark, args.tables, output_dir=args.out, plan=plan)

@@ -4,6 +4,8 @@ import math
 import os
 import re
 
+import pytest
+
 from fishwork import jobs
 from fishwork.sources.csv import read_report
 
@@ -82,3 +84,14 @@ def test_command_line_writes_one_query(spark, data_root, scratch_dir, capsys):
     expected = jobs.landings_detail(spark, tables)
     back = read_report(spark, path, expected.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_command_line_arguments():
+    from fishwork.__main__ import parse_args
+
+    args = parse_args(["query", "vessels_by_year", "--tables", "t", "--years", "2019", "2020", "--skip-nulls"])
+    assert (args.command, args.name, args.tables, args.years, args.skip_nulls) == (
+        "query", "vessels_by_year", "t", [2019, 2020], True
+    )
+    with pytest.raises(SystemExit):
+        parse_args(["query", "no_such_query", "--tables", "t"])
