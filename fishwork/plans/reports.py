@@ -4,7 +4,7 @@ Table 2.1 (stocks) joins the landings figures with two flags derived from
 the sampling data, Table 2.2 (biological variables) restricts the variable
 means to the template stocks, and Table 2.5 (sampling frame) averages the
 landing trips.  Each report is a handful of rows per template stock, so the
-report files are written as one part file each.
+report files are written as a single file each.
 """
 
 from __future__ import annotations
