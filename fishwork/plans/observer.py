@@ -382,6 +382,48 @@ def variable_means(filled: DataFrame, plan: WorkPlan) -> DataFrame:
     )
 
 
+def annual_means(counts: DataFrame, plan: WorkPlan) -> DataFrame:
+    """Mean individuals a year per ocean, species and non-Length variable, without zero rows.
+
+    Equal to averaging :func:`fill_sample_counts`: a variable with exactly as
+    many years as the period keeps its rows; otherwise each missing reference
+    year adds a zero, so its mean is the sum over (rows + missing reference
+    years), and a variable never counted for the ocean and species has mean
+    0.  One grouped aggregate per ocean and species computes every
+    variable's sum and row counts at once, so nothing is materialised.
+    """
+    n_years = len(plan.reference_years)
+    rows = counts.where(F.col("variable") != LENGTH)
+    in_period = F.col("year").isin(list(plan.reference_years))
+    aggs = []
+    for i, v in enumerate(plan.variables):
+        is_v = F.col("variable") == v
+        aggs += [
+            F.sum(F.when(is_v, F.col("n"))).alias(f"__sum{i}"),
+            F.count_if(is_v).alias(f"__rows{i}"),
+            F.count(F.when(is_v, F.col("n"))).alias(f"__known{i}"),
+            F.count_if(is_v & in_period).alias(f"__period{i}"),
+        ]
+    grouped = rows.groupBy("ocean_code", "specie_name").agg(*aggs)
+    entries = []
+    for i, v in enumerate(plan.variables):
+        total = F.coalesce(F.col(f"__sum{i}"), F.lit(0)).cast("double")
+        n_rows, known = F.col(f"__rows{i}"), F.col(f"__known{i}")
+        zeros = F.when(n_rows == n_years, F.lit(0)).otherwise(F.lit(n_years) - F.col(f"__period{i}"))
+        if plan.skip_nulls:
+            mean = F.when(known + zeros > 0, total / (known + zeros))
+        else:
+            mean = F.when(known == n_rows, total / (n_rows + zeros))
+        entries.append(F.struct(F.lit(v).alias("variable"), mean.alias("mean_individuals")))
+    return grouped.select("ocean_code", "specie_name", F.inline(F.array(*entries))).select(
+        "ocean_code",
+        ocean_rfmo("ocean_code", plan).alias("rfmo"),
+        F.col("specie_name").alias("species"),
+        "variable",
+        "mean_individuals",
+    )
+
+
 def covered_at_sea(counts: DataFrame, plan: WorkPlan) -> DataFrame:
     """Ocean and species with a Length row in at least ``min_coverage_years`` distinct years."""
     return (

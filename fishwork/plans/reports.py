@@ -18,8 +18,8 @@ from fishwork.plans import landings, logbook, observer
 
 
 def variable_means_from(counts: DataFrame, plan: WorkPlan) -> DataFrame:
-    """Variable means from the merged sample counts: fill missing years and variables, then average."""
-    means = observer.variable_means(observer.fill_sample_counts(counts, plan), plan)
+    """Variable means from the merged sample counts, missing years and variables counting as zero."""
+    means = observer.annual_means(counts, plan)
     return observer.maybe_alias_samples(means, plan)
 
 

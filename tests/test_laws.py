@@ -1,5 +1,7 @@
 """Laws the results obey on the real tables: sums, idempotence and invariance."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,18 @@ def test_sampling_frame_times_years_is_the_trip_count(spark, data_root, dataset)
     frame = logbook.sampling_frame_table(assigned, PLAN)
     total = sum(r.avg_psu for r in frame.collect()) * len(PLAN.reference_years)
     assert total == pytest.approx(assigned.where(F.col("vessel_type_code").isin(1, 2)).count())
+
+
+@pytest.mark.parametrize("skip_nulls", [False, True])
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_means_without_zero_rows_equal_filled_averages(spark, data_root, dataset, skip_nulls):
+    plan = replace(PLAN, skip_nulls=skip_nulls)
+    counts = jobs.sample_counts(spark, f"{data_root}/{dataset}", plan=plan)
+    direct = {
+        (r.ocean_code, r.species, r.variable): r.mean_individuals for r in observer.annual_means(counts, plan).collect()
+    }
+    filled = observer.variable_means(observer.fill_sample_counts(counts, plan), plan)
+    averaged = {(r.ocean_code, r.species, r.variable): r.mean_individuals for r in filled.collect()}
+    assert direct.keys() == averaged.keys()
+    for key, value in averaged.items():
+        assert direct[key] == (None if value is None else pytest.approx(value, rel=1e-12)), key
