@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fishwork.config import WorkPlan
 from fishwork.functions.expressions import (
@@ -342,29 +341,36 @@ def fill_sample_counts(counts: DataFrame, plan: WorkPlan) -> DataFrame:
     Every ocean and species with a non-Length row gets all the plan's
     variables.  A variable with exactly as many rows as the period has years
     is left alone; otherwise each missing reference year gets a zero row.
-    The rows of one ocean and species (at most variables x years) are
-    gathered into one group to decide what is missing.
+    The counted rows stay where they are; one aggregate per ocean and
+    species records which (variable, reference year) pairs occur, and only
+    the missing ones are generated from it and added.
     """
-    years = F.array(*[F.lit(int(y)) for y in plan.reference_years])
+    years = sorted(set(int(y) for y in plan.reference_years))
     n_years = len(plan.reference_years)
-    rows = counts.where(F.col("variable") != LENGTH)
-    entry = F.struct("year", "variable", "n")
-    grouped = rows.groupBy("ocean_code", "specie_name").agg(F.collect_list(entry).alias("__rows"))
-
-    def fills_for(variable: str) -> Column:
-        present = F.transform(F.filter("__rows", lambda r: r["variable"] == variable), lambda r: r["year"])
-        missing = F.when(F.size(present) == n_years, F.array().cast(T.ArrayType(T.IntegerType()))).otherwise(
-            F.array_except(years, present)
-        )
-        return F.transform(
-            missing,
-            lambda y: F.struct(y.alias("year"), F.lit(variable).alias("variable"), F.lit(0).cast("long").alias("n")),
+    rows = counts.where(F.col("variable") != LENGTH).select("year", "ocean_code", "specie_name", "variable", "n")
+    aggs = []
+    for i, v in enumerate(plan.variables):
+        is_v = F.col("variable") == v
+        aggs.append(F.count_if(is_v).alias(f"__rows{i}"))
+        aggs += [F.count_if(is_v & (F.col("year") == y)).alias(f"__has{i}_{y}") for y in years]
+    present = rows.groupBy("ocean_code", "specie_name").agg(*aggs)
+    candidates = [
+        F.when(
+            (F.col(f"__rows{i}") != n_years) & (F.col(f"__has{i}_{y}") == 0),
+            F.struct(F.lit(y).alias("year"), F.lit(v).alias("variable")),
         )
-
-    all_rows = F.concat(F.col("__rows"), *[fills_for(v) for v in plan.variables])
-    return grouped.select("ocean_code", "specie_name", F.inline(all_rows)).select(
-        "year", "ocean_code", "specie_name", "variable", "n"
+        for i, v in enumerate(plan.variables)
+        for y in years
+    ]
+    missing = F.filter(F.array(*candidates), lambda c: c.isNotNull())
+    zeros = present.select("ocean_code", "specie_name", F.explode(missing).alias("__zero")).select(
+        F.col("__zero.year").alias("year"),
+        "ocean_code",
+        "specie_name",
+        F.col("__zero.variable").alias("variable"),
+        F.lit(0).cast("long").alias("n"),
     )
+    return rows.unionByName(zeros)
 
 
 def variable_means(filled: DataFrame, plan: WorkPlan) -> DataFrame:

@@ -5,7 +5,6 @@ import random
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import table
 from fishwork.config import DEFAULT_PLAN as PLAN
