@@ -106,3 +106,35 @@ def test_load_checks_the_stored_schema_once(spark, scratch_dir):
     )
     with pytest.raises(SchemaMismatch, match="template_row is string"):
         load_table(spark, bad, "stock_template")
+
+
+def test_ordinal_skips_empty_partitions(spark):
+    df = spark.range(0, 100, numPartitions=10).where("id < 15 OR id >= 85")
+    got = [(r.id, r.n) for r in with_ordinal(df, "n", start=0).orderBy("n").collect()]
+    ids = list(range(15)) + list(range(85, 100))
+    assert got == list(zip(ids, range(len(ids))))
+
+
+def test_semicolon_csv_reads_decimal_commas(spark, scratch_dir):
+    from decimal import Decimal
+
+    from fishwork.sources.csv import read_semicolon_csv
+
+    path = f"{scratch_dir}/catches.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("rfmo;year;tonnes;note\nICCAT;2019;12,5;a\nIOTC; 2020 ;NA;\nICCAT;x;3;c\n")
+    schema = T.StructType([
+        T.StructField("rfmo", T.StringType()), T.StructField("year", T.IntegerType()),
+        T.StructField("tonnes", T.DecimalType(18, 4)), T.StructField("note", T.StringType()),
+    ])
+    got = sorted((tuple(r) for r in read_semicolon_csv(spark, path, schema).collect()), key=str)
+    assert got == [("ICCAT", 2019, Decimal("12.5000"), "a"), ("ICCAT", None, Decimal("3.0000"), "c"), ("IOTC", 2020, None, None)]
+
+
+def test_contingency_of_nothing_is_empty(spark):
+    from fishwork.operators.relational import contingency
+
+    empty = spark.createDataFrame([], "threshold_rule string, length_covered string")
+    assert contingency(empty, "threshold_rule", "length_covered").count() == 0
+    only_nulls = spark.createDataFrame([(None, "Y"), ("x", None)], "threshold_rule string, length_covered string")
+    assert [tuple(r) for r in contingency(only_nulls, "threshold_rule", "length_covered").collect()] == [("x", "Y", 0)]
