@@ -25,6 +25,10 @@ from fishwork.sources.csv import write_report
 from fishwork.sources.tables import Tables
 
 
+# Rows per written Parquet file, so files stay a manageable size at any scale.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
@@ -57,11 +61,15 @@ def catch_statistics_ingest(
     """Normalise RFMO catch statistics into the EU catches table of the period and write it.
 
     The table is written as Parquet partitioned by RFMO and year, so later
-    period filters prune whole folders; the written table is returned.
+    period filters prune whole folders.  Each task writes its own files, so a
+    year holding most of the catches is still written in parallel, and files
+    are capped in rows.  The written table is returned.
     """
     catches = _landings.eu_catches(_t(spark, tables_dir)["catch_statistics"], plan)
     path = f"{output_dir or run_dir(spark, 'catch_statistics_ingest')}/eu_catches"
-    catches.write.mode("errorifexists").partitionBy("rfmo", "year").parquet(path)
+    catches.write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(
+        "rfmo", "year"
+    ).parquet(path)
     return spark.read.parquet(path).select(*_landings.CATCH_COLUMNS)
 
 
