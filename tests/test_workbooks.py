@@ -115,3 +115,31 @@ def test_workplan_workbook_sheets(spark, scratch_dir):
     assert [r.sheet_row for r in rows] == [1, 2]
     assert rows[1].eu_share_pct == "72,4" and rows[1].length_covered == "Y" and rows[1].comments == ""
     assert sorted((r.sheet_row, r.biological_variable) for r in v.collect()) == [(1, None), (2, "Weight")]
+
+
+def test_boolean_formula_and_error_cells(spark, scratch_dir):
+    import zipfile
+
+    from xlsx_files import MAIN, REL
+
+    # A made-up sheet written by hand: a boolean, a formula with its cached text, an error value.
+    sheet = (
+        f'<worksheet xmlns="{MAIN}"><sheetData>'
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>flag</t></is></c><c r="B1" t="inlineStr"><is><t>label</t></is></c>'
+        '<c r="C1" t="inlineStr"><is><t>value</t></is></c></row>'
+        '<row r="2"><c r="A2" t="b"><v>1</v></c><c r="B2" t="str"><f>UPPER("x")</f><v>X</v></c>'
+        '<c r="C2" t="e"><v>#N/A</v></c></row>'
+        '<row r="3"><c r="A3" t="b"><v>0</v></c><c r="B3"><f>1+1</f></c></row>'
+        "</sheetData></worksheet>"
+    )
+    with zipfile.ZipFile(f"{scratch_dir}/hand.xlsx", "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rId1" Type="{REL}/worksheet" Target="/xl/worksheets/s.xml"/></Relationships>',
+        )
+        z.writestr("xl/worksheets/s.xml", sheet)
+    df = read_sheet(spark, f"{scratch_dir}/hand.xlsx", "S", {"flag": "flag", "label": "label", "value": "value"})
+    got = sorted((r.sheet_row, r.flag, r.label, r.value) for r in df.collect())
+    assert got == [(2, "TRUE", "X", "#N/A"), (3, "FALSE", None, None)]
