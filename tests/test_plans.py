@@ -56,3 +56,11 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+@pytest.mark.parametrize(
+    "name", ["stocks_table", "biological_variables_table", "variable_means", "filled_sample_counts", "sample_counts"]
+)
+def test_no_group_of_rows_is_gathered(spark, data_root, name):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "collect_list" not in text and "collect_set" not in text
