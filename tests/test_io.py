@@ -138,3 +138,17 @@ def test_contingency_of_nothing_is_empty(spark):
     assert contingency(empty, "threshold_rule", "length_covered").count() == 0
     only_nulls = spark.createDataFrame([(None, "Y"), ("x", None)], "threshold_rule string, length_covered string")
     assert [tuple(r) for r in contingency(only_nulls, "threshold_rule", "length_covered").collect()] == [("x", "Y", 0)]
+
+
+def test_cluster_sessions_need_a_shared_folder():
+    from types import SimpleNamespace
+
+    from fishwork.session import SharedFolderMissing, shared_dir
+
+    # A stand-in for a cluster session whose configuration names no shared folder.
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda p: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: default))
+    with pytest.raises(SharedFolderMissing):
+        shared_dir(session)
+    named = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: "hdfs:///shared/"))
+    assert shared_dir(named) == "hdfs:///shared"
