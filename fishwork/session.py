@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import time
 import uuid
@@ -60,6 +60,23 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of job ``name``."""
     stamp = time.strftime("%Y%m%d_%H%M%S", time.gmtime())
     path = f"{shared_dir(spark)}/fishwork/{name}/{stamp}_{uuid.uuid4().hex[:8]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+class FolderNotMounted(RuntimeError):
+    """Plain file calls cannot reach a folder that only Hadoop file systems open."""
+
+
+def mounted_path(path: str) -> str:
+    """The plain path of a folder on a mounted disk, for code that opens files itself.
+
+    Accepts a plain path or a ``file:`` address in any of its spellings.
+    """
+    if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]+:", path):
+        return path
+    if path.startswith("file:"):
+        return "/" + path.removeprefix("file:").lstrip("/")
+    raise FolderNotMounted(f"{path} is not on a mounted disk; name a mounted shared folder in spark.checkpoint.dir")
