@@ -5,12 +5,17 @@ Each query runs one operator with its production settings over its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fishwork.llm.bpe import decode_ids, encode_texts, load_codec
+from fishwork.llm.digest import fingerprint_edits
 from fishwork.llm.embedding_dedup import near_duplicate_vectors
 from fishwork.llm.mixing import mixed_sizes
 from fishwork.llm.simhash import near_duplicates
+from fishwork.llm.url_filter import Rule, judge_urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +36,37 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix of all sources takes of every document."""
     return mixed_sizes(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of a spliced copy and of the next document."""
+    return fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+# Blocked and allowed hosts and paths.
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and hash of every document's tokens, and the hash of the text they decode to.
+
+    ``tokenizer_dir`` (or TOKENIZER_DIR) is the folder of the tokenizer file.
+    """
+    codec = load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), codec)
+    return decode_ids(encoded, codec).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
