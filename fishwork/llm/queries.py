@@ -10,9 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fishwork.llm import language, quality, toxicity
 from fishwork.llm.bpe import decode_ids, encode_texts, load_codec
 from fishwork.llm.digest import fingerprint_edits
 from fishwork.llm.embedding_dedup import near_duplicate_vectors
+from fishwork.llm.learning import in_fold
 from fishwork.llm.mixing import mixed_sizes
 from fishwork.llm.simhash import near_duplicates
 from fishwork.llm.url_filter import Rule, judge_urls
@@ -70,3 +72,35 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labelled ones; the rest is held out."""
+    docs, held_out = _table(spark, tables_dir, "documents"), in_fold("doc_id", 5, 0)
+    model = toxicity.fit(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model, score_col="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, from its text and its source and language section; a fifth of the labels is held out."""
+    docs, held_out = _table(spark, tables_dir, "documents"), in_fold("doc_id", 5, 0)
+    model = quality.fit(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+        "site_share",
+        "section_share",
+    )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents; the rest is held out."""
+    docs, held_out = _table(spark, tables_dir, "documents"), in_fold("doc_id", 4, 2)
+    predicted = language.predict_language(docs.select("doc_id", "text"), language.fit(docs.where(~held_out)))
+    return predicted.select(
+        "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score")
+    )
