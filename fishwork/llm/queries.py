@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fishwork.llm import language, quality, toxicity
+from fishwork.llm import language, pii, quality, toxicity
 from fishwork.llm.bpe import decode_ids, encode_texts, load_codec
 from fishwork.llm.digest import fingerprint_edits
 from fishwork.llm.embedding_dedup import near_duplicate_vectors
@@ -104,3 +104,19 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.select(
         "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score")
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a hash of the strict spans, and all spans."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit(docs))
+    strict = F.filter("spans", lambda s: s.strict)
+
+    def written(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter(strict, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
