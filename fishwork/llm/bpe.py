@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
 
@@ -25,8 +26,12 @@ from tokenizers import Tokenizer
 # White space that separates words in every tokenizer; rarer kinds are left to the tokenizer's own rules.
 _CHUNK = re.compile(r"[^ \t\r\n]+")
 # Characters of text encoded together, and encoded chunks kept for the texts after them.
-_GROUP_CHARS = 4_000_000
-_KEPT_CHUNKS = 500_000
+_GROUP_CHARS = 2_000_000
+_KEPT_CHUNKS = 400_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class BpeCodec:
@@ -64,7 +69,7 @@ class BpeCodec:
         self.longest = max(map(len, self.ids))
         # Whether two tokens can follow each other, and the ids of chunks of text, as found so far.
         self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _apart(self, a: int, b: int, limit: int) -> bool:
         """Whether neighbours ``a`` and ``b`` form without merging across their border before merge number ``limit``.
@@ -85,8 +90,8 @@ class BpeCodec:
             else:
                 return True
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The token ids of each word, given in the tokenizer's own alphabet."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The token ids of each word, given in the tokenizer's own alphabet, packed as 32-bit numbers."""
         ids, apart, tokens, suffix = self.ids, self.apart, self.tokens, self.suffix
         encoded = {}
         states, previous = [-1], ""
@@ -114,7 +119,7 @@ class BpeCodec:
             while (end := end - len(tokens[found[-1]])) > 0:
                 found.append(states[end])
             found.reverse()
-            encoded[word] = found
+            encoded[word] = _packed(found)
             previous = word
         return encoded
 
@@ -150,9 +155,9 @@ class BpeCodec:
         new = dict(zip(new, self._split(new))) if new else {}
         ids = self.encode_words({word for words in new.values() for word in words if isinstance(word, str)})
         for chunk, words in new.items():
-            self.known[chunk] = [i for word in words for i in (ids[word] if isinstance(word, str) else (word,))]
+            self.known[chunk] = b"".join([ids[word] if isinstance(word, str) else _packed([word]) for word in words])
         for own in chunks:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.int32)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
