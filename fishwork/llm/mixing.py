@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from fishwork.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Documents packed side by side, so that no task packs a whole source.
-_STREAM_DOCS = 4096
+# Documents of all sources to a stream, so that no task packs a whole source, and streams numbered in one go.
+_STREAM_DOCS = 512
+_NUMBERED = 4096
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], cap: float = 3.0) -> list[float]:
@@ -119,13 +120,18 @@ def _pack(docs: DataFrame, streams: int) -> DataFrame:
 
 def _streams(packed: DataFrame, block_words: int) -> DataFrame:
     """Each stream's ``words``, ``blocks`` and the number of its first block within the source."""
-    earlier = Window.partitionBy("source").orderBy("stream").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        packed.groupBy("source", "stream")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("blocks", F.ceil(F.col("words") / block_words))
-        .withColumn("first_block", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)))
-    )
+    blocks = F.ceil(F.col("words") / block_words)
+    streams = packed.groupBy("source", "stream").agg(F.sum("size").alias("words")).withColumn("blocks", blocks)
+    streams = streams.withColumn("part", F.floor(F.col("stream") / _NUMBERED))
+
+    def before(*key: str, order: str) -> F.Column:
+        earlier = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("blocks").over(earlier), F.lit(0))
+
+    parts = streams.groupBy("source", "part").agg(F.sum("blocks").alias("blocks"))
+    parts = parts.select("source", "part", before("source", order="part").alias("first"))
+    numbered = streams.withColumn("within", before("source", "part", order="stream")).join(parts, ["source", "part"])
+    return numbered.select("source", "stream", "words", "blocks", (F.col("first") + F.col("within")).alias("first_block"))
 
 
 def _draw(streams: DataFrame, plan: MixPlan) -> tuple[DataFrame, DataFrame]:
