@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishwork.llm import pii, toxicity
-from fishwork.llm.bpe import decode_ids, encode_texts, load_codec
+from fishwork.llm.bpe import encode_texts, load_codec
 from fishwork.llm.mixing import mix
 from fishwork.llm.simhash import near_duplicates
 from fishwork.llm.storage import stored
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every piece's id, source, token ids and the text they decode to.  TOKENIZER_DIR holds the tokenizer file."""
     codec = load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return decode_ids(encode_texts(docs.select("doc_id", "source", "text"), codec), codec).drop("text")
+    return encode_texts(docs.select("doc_id", "source", "text"), codec, decoded_col="decoded").drop("text")
 
 
 STAGES = [

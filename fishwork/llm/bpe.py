@@ -14,20 +14,25 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 # White space that separates words in every tokenizer; rarer kinds are left to the tokenizer's own rules.
 _CHUNK = re.compile(r"[^ \t\r\n]+")
+# Rows given back at a time, so that a task holds few results.
+_SLICE_ROWS = 1000
 # Characters of text encoded together, and encoded chunks kept for the texts after them.
 _GROUP_CHARS = 2_000_000
-_KEPT_CHUNKS = 400_000
+_KEPT_CHUNKS = 200_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -151,13 +156,18 @@ class BpeCodec:
         if len(self.known) > _KEPT_CHUNKS:
             self.known.clear()
             self.apart.clear()
-        new = list(set(chain.from_iterable(chunks)) - self.known.keys())
+        counts = Counter(chain.from_iterable(chunks))
+        new = [chunk for chunk in counts if chunk not in self.known]
         new = dict(zip(new, self._split(new))) if new else {}
         ids = self.encode_words({word for words in new.values() for word in words if isinstance(word, str)})
         for chunk, words in new.items():
             self.known[chunk] = b"".join([ids[word] if isinstance(word, str) else _packed([word]) for word in words])
         for own in chunks:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
+        # Most chunks are rare: only those seen twice are worth keeping.
+        for chunk in new:
+            if counts[chunk] == 1:
+                del self.known[chunk]
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
@@ -181,18 +191,34 @@ def load_codec(path: str) -> BpeCodec:
         return BpeCodec(file.read())
 
 
-def encode_texts(docs: DataFrame, codec: BpeCodec, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of ``text_col`` in ``ids_col``, which replaces a column of that name.
+def encode_texts(
+    docs: DataFrame, codec: BpeCodec, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None
+) -> DataFrame:
+    """``docs`` with the token ids of ``text_col`` in ``ids_col`` and, if named, the text they decode to in ``decoded_col``.
 
-    A null or blank text has no tokens.
+    Columns of those names are replaced.  A null or blank text has no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(shared.value.encode(texts)), dtype=object)
-
-    return docs.withColumn(ids_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
+    new = [c for c in (ids_col, decoded_col) if c]
+    carried = docs.select(*[F.col(c) for c in docs.columns if c not in new or c == text_col])
+    fields = [f for f in carried.schema.fields if f.name not in new]
+    fields.append(T.StructField(ids_col, T.ArrayType(T.IntegerType())))
+    if decoded_col:
+        fields.append(T.StructField(decoded_col, T.StringType()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _SLICE_ROWS):
+                part = batch.slice(at, _SLICE_ROWS)
+                ids = list(shared.value.encode(text or "" for text in part.column(text_col).to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = [part.column(f.name) for f in fields if f.name not in new]
+                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(ids)))
+                if decoded_col:
+                    columns.append(pa.array([shared.value.decode(own.tolist()) for own in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
+
+    return carried.mapInArrow(encode, T.StructType(fields))
 
 
 def decode_ids(docs: DataFrame, codec: BpeCodec, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:

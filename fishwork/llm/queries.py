@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishwork.llm import language, pii, quality, toxicity
-from fishwork.llm.bpe import decode_ids, encode_texts, load_codec
+from fishwork.llm.bpe import encode_texts, load_codec
 from fishwork.llm.digest import fingerprint_edits
 from fishwork.llm.embedding_dedup import near_duplicate_vectors
 from fishwork.llm.learning import in_fold
@@ -65,8 +65,8 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     ``tokenizer_dir`` (or TOKENIZER_DIR) is the folder of the tokenizer file.
     """
     codec = load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), codec)
-    return decode_ids(encoded, codec).select(
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, codec, decoded_col="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
