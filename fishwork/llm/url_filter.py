@@ -173,7 +173,7 @@ def judge_urls(
         each = [np.concatenate([np.zeros(0, np.int64), *h]) for h in (h1, h2)]
         blocked, allowed = (shared.value[verdict].has(*each) for verdict in ("block", "allow"))
         tried["verdict"] = np.where(blocked, "block", "allow")
-        tried["length"] = tried["rule"].str.len()
+        tried["length"] = [len(key) for own in keys for key in own]
         fits = tried[blocked | allowed].sort_values("length", kind="stable").drop_duplicates("row", keep="last").set_index("row")
         found = fits[["rule", "verdict"]].reindex(range(len(keys)))
         return found.assign(rule=found["rule"].astype(object).where(found["rule"].notna(), None), verdict=found["verdict"].fillna(default))
