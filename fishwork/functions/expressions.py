@@ -162,10 +162,13 @@ def number_text(col: Column | str, missing: str | None = None) -> Column:
 
 
 def parse_number(col: Column | str) -> Column:
-    """Text to double; surrounding white space is allowed, junk and NaN become null."""
-    trimmed = F.regexp_replace(_col(col), r"^\s+|\s+$", "")
-    value = trimmed.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """Text of a decimal number to double; anything else becomes null.
+
+    White space around the number is allowed, no-break spaces included, and
+    so is an exponent.  Words such as Infinity and NaN are no numbers.
+    """
+    number = F.regexp_extract(_col(col), r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$", 1)
+    return number.try_cast("double")
 
 
 def join_text(*cols: Column | str, sep: str = "_", missing: str = "NA") -> Column:

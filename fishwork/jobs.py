@@ -9,7 +9,7 @@ table) write them below the session's shared folder, or below
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,13 +61,13 @@ def catch_statistics_ingest(
     """Normalise RFMO catch statistics into the EU catches table of the period and write it.
 
     The table is written as Parquet partitioned by RFMO and year, so later
-    period filters prune whole folders.  Each task writes its own files, so a
-    year holding most of the catches is still written in parallel, and files
-    are capped in rows.  The written table is returned.
+    period filters prune whole folders.  Rows are first brought together by RFMO
+    and year, so that each folder gets few files; a year holding most of the
+    catches is split over several tasks, and files are capped in rows.  The written table is returned.
     """
     catches = _landings.eu_catches(_t(spark, tables_dir)["catch_statistics"], plan)
     path = f"{output_dir or run_dir(spark, 'catch_statistics_ingest')}/eu_catches"
-    catches.write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(
+    catches.hint("rebalance", "rfmo", "year").write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(
         "rfmo", "year"
     ).parquet(path)
     return spark.read.parquet(path).select(*_landings.CATCH_COLUMNS)
@@ -326,11 +326,20 @@ def _sheets(spark: SparkSession, tables_dir: str):
 def check_workbook(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, plan: WorkPlan = DEFAULT_PLAN
 ) -> tuple[_controls.WorkbookChecks, str]:
-    """Relink a filled-in workbook, write the relinked stocks sheet and build the controls."""
+    """Relink a filled-in workbook; write the relinked stocks sheet and the result of every control.
+
+    Each control becomes a Parquet table ``controls/<name>`` beside the sheet,
+    and the returned controls read those tables.
+    """
     checks = _controls.workbook_checks(*_sheets(spark, tables_dir), plan)
     out = output_dir or run_dir(spark, "workbook_checks")
     path = write_report(checks.relinked.orderBy("sheet_row"), out, "table_2_1")
-    return checks, path
+    written = {}
+    for name, control in checks.controls.items():
+        table = f"{out}/controls/{name}"
+        control.write.parquet(table)
+        written[name] = spark.read.parquet(table)
+    return replace(checks, controls=written), path
 
 
 def workbook_checks(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:

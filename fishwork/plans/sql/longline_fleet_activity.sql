@@ -1,21 +1,12 @@
 -- uses: longline_vessel_length_classes
-WITH trips AS (
-  SELECT CAST(year(t.end_date) AS INTEGER) AS end_date, c.vessel_length, TRY_CAST(v.vessel_code AS BIGINT) AS code
-  FROM observer_trips t
-  JOIN observer_vessels v ON t.vessel_id = v.vessel_id
-  JOIN longline_vessel_length_classes c ON c.vessel_id = v.vessel_id
-  WHERE t.gear = 'longline'
-    AND year(t.end_date) IN (2017, 2018, 2019)
-    AND v.vessel_type_code IN ('7', '13')
-    AND v.status = 1
-    AND v.fleet_country IN (1, 41)
-), vessels AS (
-  SELECT end_date, vessel_length, CAST(count(code) AS INTEGER) AS number_vessels
-  FROM (SELECT DISTINCT end_date, vessel_length, code FROM trips)
-  GROUP BY end_date, vessel_length
-), trip_counts AS (
-  SELECT end_date, vessel_length, count(*) AS number_trips FROM trips GROUP BY end_date, vessel_length
-)
-SELECT v.end_date, v.vessel_length, v.number_vessels, CAST(t.number_trips AS BIGINT) AS number_trips
-FROM vessels v
-JOIN trip_counts t ON v.end_date = t.end_date AND v.vessel_length = t.vessel_length
+SELECT
+  CAST(year(end_date) AS INTEGER) AS end_date,
+  vessel_length,
+  CAST(count(DISTINCT TRY_CAST(vessel_code AS BIGINT)) AS INTEGER) AS number_vessels,
+  count(*) AS number_trips
+FROM observer_trips
+JOIN observer_vessels USING (vessel_id)
+JOIN longline_vessel_length_classes USING (vessel_id)
+WHERE gear = 'longline' AND year(end_date) BETWEEN 2017 AND 2019
+  AND vessel_type_code IN ('7', '13') AND status = 1 AND fleet_country IN (1, 41)
+GROUP BY ALL

@@ -86,12 +86,15 @@ def write_report(df: DataFrame, directory: str, name: str, at: float | None = No
         out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
         return target
     scratch = f"{directory.rstrip('/')}/_writing_{name}_{uuid.uuid4().hex}"
-    out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(scratch)
+    # Neither the session's row limit per file nor anything else may split the report.
+    out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=0).csv(scratch)
     fs, scratch_path = _hadoop_fs(spark, scratch)
     _, target_path = _hadoop_fs(spark, target)
     if fs.exists(target_path):
         raise FileExistsError(target)
     parts = [st.getPath() for st in fs.listStatus(scratch_path) if st.getPath().getName().startswith("part-")]
+    if len(parts) > 1:
+        raise OSError(f"the report was written in {len(parts)} parts, left in {scratch}")
     if parts:
         if not fs.rename(parts[0], target_path):
             raise OSError(f"could not move the report to {target}")

@@ -52,24 +52,9 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-# (application, path, declared schema) of the tables already checked in a session.
-_CHECKED: set[tuple[str, str, str]] = set()
-
-
 def load_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one Parquet table with its declared schema, after checking the stored one.
-
-    Finding the stored schema runs a small Spark job, so it is done once per
-    session and path; every read then uses the declared schema, which the
-    scan takes as given.
-    """
-    declared = schema or SCHEMAS[name]
-    path = table_path(base, name)
-    key = (spark.sparkContext.applicationId, path, declared.json())
-    if key not in _CHECKED:
-        check_schema(spark.read.parquet(path), declared, name)
-        _CHECKED.add(key)
-    return spark.read.schema(declared).parquet(path)
+    """Read one Parquet table after checking its stored schema against the declared one."""
+    return check_schema(spark.read.parquet(table_path(base, name)), schema or SCHEMAS[name], name)
 
 
 def load_jdbc_table(

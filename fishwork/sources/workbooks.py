@@ -109,8 +109,11 @@ def sheet_rows(data: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
         shared = _shared_strings(archive)
         with archive.open(member) as stream:
             last_row = 0
-            for _, node in ElementTree.iterparse(stream, events=("end",)):
-                if node.tag != f"{_MAIN}row":
+            sheet_data = None
+            for event, node in ElementTree.iterparse(stream, events=("start", "end")):
+                if event == "start" and node.tag == f"{_MAIN}sheetData":
+                    sheet_data = node
+                if event == "start" or node.tag != f"{_MAIN}row":
                     continue
                 row_number = int(node.get("r") or last_row + 1)
                 last_row = row_number
@@ -122,7 +125,8 @@ def sheet_rows(data: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
                     value = _cell_value(cell, shared)
                     if value is not None:
                         cells[col] = value
-                node.clear()
+                # Let go of the row, and of its place in the sheet.
+                sheet_data.clear()
                 if cells:
                     yield row_number, cells
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from fishwork.operators.relational import with_ordinal
+from fishwork.session import FolderNotMounted, mounted_path
 from fishwork.sources.csv import read_report, read_stock_template, report_name, write_report
 from fishwork.sources.schemas import SCHEMAS
 from fishwork.sources.tables import SchemaMismatch, Tables, check_schema, load_table
@@ -92,7 +93,7 @@ def test_stock_template_csv_numbers_rows_in_file_order(spark, scratch_dir):
     assert [r[3] for r in got[4:]] == [f"Species {i:03d}" for i in range(60)]
 
 
-def test_load_checks_the_stored_schema_once(spark, scratch_dir):
+def test_load_checks_the_stored_schema_every_time(spark, scratch_dir):
     good = f"{scratch_dir}/good"
     rows = [(1, "Other regions", "ICCAT", "Thunnus albacares", "All areas")]
     spark.createDataFrame(rows, "template_row int, region string, rfmo string, species string, area string").write.parquet(
@@ -106,6 +107,28 @@ def test_load_checks_the_stored_schema_once(spark, scratch_dir):
     )
     with pytest.raises(SchemaMismatch, match="template_row is string"):
         load_table(spark, bad, "stock_template")
+    # The same folder again, with a column renamed since the last read.
+    spark.createDataFrame(rows, "template_row int, region string, rfmo string, name string, area string").write.mode(
+        "overwrite"
+    ).parquet(f"{good}/stock_template.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column species"):
+        load_table(spark, good, "stock_template")
+
+
+def test_reports_are_whole_whatever_the_session_says_about_file_sizes(spark, scratch_dir):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "10")
+    try:
+        path = write_report(spark.range(25), scratch_dir, "whole")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert sorted(r.id for r in read_report(spark, path, spark.range(1).schema).collect()) == list(range(25))
+
+
+def test_shared_folders_are_found_in_every_spelling():
+    for path in ("/data/runs", "file:/data/runs", "file:///data/runs"):
+        assert mounted_path(path) == "/data/runs"
+    with pytest.raises(FolderNotMounted):
+        mounted_path("hdfs://cluster/data/runs")
 
 
 def test_ordinal_skips_empty_partitions(spark):

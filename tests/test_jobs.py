@@ -7,6 +7,7 @@ import re
 import pytest
 
 from fishwork import jobs
+from fishwork.session import mounted_path, shared_dir
 from fishwork.sources.csv import read_report
 
 NAME = re.compile(r"^\d{8}_\d{6}_(table_2_1|table_2_2|table_2_5)\.csv$")
@@ -61,6 +62,26 @@ def test_workbook_checks_write_the_relinked_sheet(spark, data_root, scratch_dir)
     assert len(checks.controls) == 11
 
 
+def test_workbook_checks_leave_every_control_as_a_table(spark, data_root):
+    tables = f"{data_root}/odd"
+    runs = f"{mounted_path(shared_dir(spark))}/fishwork/workbook_checks"
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    jobs.workbook_checks(spark, tables)
+    (run,) = set(os.listdir(runs)) - before
+    controls = f"{runs}/{run}/controls"
+    assert len(os.listdir(controls)) == 11
+    for name in os.listdir(controls):
+        found, wanted = spark.read.parquet(f"{controls}/{name}"), getattr(jobs, name)(spark, tables)
+        assert found.columns == wanted.columns
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, wanted.collect()), key=str), name
+
+
+def test_ingested_catches_lie_in_few_files(spark, data_root, scratch_dir):
+    jobs.catch_statistics_ingest(spark, f"{data_root}/sf0.01", output_dir=scratch_dir)
+    folders = [(d, [f for f in files if f.endswith(".parquet")]) for d, _, files in os.walk(f"{scratch_dir}/eu_catches")]
+    assert max(len(files) for _, files in folders) == 1
+
+
 def test_command_line_runs_both_jobs(spark, data_root, scratch_dir, capsys):
     from fishwork.__main__ import main
 

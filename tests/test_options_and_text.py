@@ -142,9 +142,10 @@ def test_number_text_of_null_and_missing(spark):
 
 def test_landings_cell_read_as_a_number(spark):
     cells = [" 250 ", "200", "199.99", "None", None, "NaN", "1,5e3", "abc", "", "2e2", "-300"]
+    cells += ["250d", "250f", "0x1p9", "Infinity", "\u00a0250\u00a0", "250.", ".5"]
     df = spark.createDataFrame([(c,) for c in cells], "t string")
     got = [r.v for r in df.select(parse_number("t").alias("v")).collect()]
-    assert got == [250.0, 200.0, 199.99, None, None, None, None, None, None, 200.0, -300.0]
+    assert got == [250.0, 200.0, 199.99, None, None, None, None, None, None, 200.0, -300.0] + [None] * 4 + [250.0, 250.0, 0.5]
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
 
 
