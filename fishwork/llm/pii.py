@@ -103,12 +103,15 @@ class Candidate:
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[Candidate]:
     """Possible spans outside of those already ``taken``."""
     found = []
+    used = bytearray(len(text))
+    for _, start, end in taken:
+        used[start:end] = b"\1" * (end - start)
     for pattern in (_NUMBER, _KEY):
         for match in pattern.finditer(text):
             start, end = match.span()
-            if any(start < b and a < end for _, a, b in taken) or any(start < c.end and c.start < end for c in found):
-                continue
-            found.append(_voted(text, start, end, pattern is _KEY))
+            if 1 not in used[start:end]:
+                used[start:end] = b"\1" * (end - start)
+                found.append(_voted(text, start, end, pattern is _KEY))
     return found
 
 
