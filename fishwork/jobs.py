@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fishwork.config import DEFAULT_PLAN, WorkPlan
+from fishwork.plans import comparisons as _comparisons
 from fishwork.plans import controls as _controls
 from fishwork.plans import fleet as _fleet
 from fishwork.plans import landings as _landings
@@ -269,6 +270,29 @@ def error_rfmo_counts(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEF
     return _reports.error_rfmo_counts(_counts(t, plan), _port_totals(t, plan), _assigned_trips(t, plan), plan)
 
 
+# --------------------------------------------------------------------------
+# Sources held against each other
+# --------------------------------------------------------------------------
+
+def observer_coverage(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """Share of national purse-seine trips that carried an observer, per year and RFMO."""
+    t = _t(spark, tables_dir)
+    return _comparisons.observer_coverage(_assigned_trips(t, plan), t["observer_trips"], t["observer_vessels"], plan)
+
+
+def landings_source_comparison(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """National landings by the logbooks and by the catch statistics, per year, RFMO and species."""
+    t = _t(spark, tables_dir)
+    return _comparisons.landings_source_comparison(
+        t["landing_lots"], t["landing_trips"], t["logbook_vessels"], t["catch_statistics"], plan
+    )
+
+
+def plan_against_data(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """Figures and flags declared in the filled-in stocks sheet beside those computed for Table 2.1."""
+    return _comparisons.plan_against_data(_t(spark, tables_dir)["workplan_stocks"], stocks_table(spark, tables_dir, plan))
+
+
 # --------------------------------------------------------------------------
 # The report run
 # --------------------------------------------------------------------------
@@ -388,5 +412,5 @@ QUERY_NAMES = (
     "error_rfmo_counts", "relinked_stocks", "selected_stock_consistency", "variables_per_stock",
     "threshold_by_coverage", "major_threshold_by_coverage", "uncovered_major_stocks", "reconcile_plan",
     "missing_stocks", "missing_stocks_by_region", "orphan_stocks", "orphan_stocks_by_region",
-    "matched_stocks_by_region",
+    "matched_stocks_by_region", "observer_coverage", "landings_source_comparison", "plan_against_data",
 )
