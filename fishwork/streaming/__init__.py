@@ -4,14 +4,15 @@ Measurements and landing trips arrive as files; the trip and vessel tables
 are read as static tables and joined to each micro-batch.  Each stream keeps
 a stateful aggregate of re-aggregatable parts (sums, null counts, gates)
 whose checkpoint lives in the shared folder, so a stopped query resumes
-without losing or counting a row twice.  Every micro-batch rewrites the
-whole result table from the complete aggregate, so the table always equals
+without losing or counting a row twice.  Every micro-batch writes a new
+version of the result table from the complete aggregate, so it always equals
 the batch report over everything that has arrived, whatever the arrival
 order or batch sizes.  No watermark is set: trips recorded years after
 landing still count.
 """
 
 from fishwork.streaming.jobs import (
+    latest_result,
     run_sample_counts_stream,
     run_sampling_frame_stream,
     sample_counts_stream,
@@ -19,6 +20,7 @@ from fishwork.streaming.jobs import (
 )
 
 __all__ = [
+    "latest_result",
     "run_sample_counts_stream",
     "run_sampling_frame_stream",
     "sample_counts_stream",

@@ -38,6 +38,23 @@ def _run(query_writer, checkpoint: str, once: bool):
     return q
 
 
+def _publish(result: DataFrame, output_dir: str, name: str, batch_id: int) -> None:
+    """Write a result table as the version of its batch; a repeated batch replaces its own version only."""
+    result.write.mode("overwrite").parquet(f"{output_dir}/{name}/batch_{batch_id:012d}")
+
+
+def latest_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The newest complete version of result table ``name`` (``sample_counts`` or ``sampling_frame``).
+
+    Earlier versions stay, so those who read one while the next is written keep a whole table.
+    """
+    written = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/{name}/batch_*/_SUCCESS")
+    found = written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(written)
+    if not found:
+        raise FileNotFoundError(f"no complete version of {name} in {output_dir}")
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
+
+
 # --------------------------------------------------------------------------
 # Sample counts
 # --------------------------------------------------------------------------
@@ -91,7 +108,7 @@ def run_sample_counts_stream(
     max_files_per_trigger: int | None = None,
     once: bool = True,
 ):
-    """Start (or resume) the sample-count stream; the result table is ``<output_dir>/sample_counts``.
+    """Start (or resume) the sample-count stream; :func:`latest_result` reads ``sample_counts`` from ``output_dir``.
 
     Returns the streaming query; with ``once`` it has already processed all
     available input and stopped.
@@ -105,10 +122,9 @@ def run_sample_counts_stream(
         spark, longline_path or table_path(tables_dir, "longline_catches"), "longline_catches", max_files_per_trigger
     )
     state = sample_count_parts(seine, longline, trips, plan).groupBy(*PART_KEYS).agg(*observer.part_aggregates())
-    result_path = f"{output_dir}/sample_counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts_from_parts(batch, plan).write.mode("overwrite").parquet(result_path)
+        _publish(counts_from_parts(batch, plan), output_dir, "sample_counts", batch_id)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, f"{output_dir}/_checkpoint_sample_counts", once)
@@ -118,7 +134,7 @@ def sample_counts_stream(spark: SparkSession, tables_dir: str, plan: WorkPlan =
     """Run the sample-count stream over the tables as they stand and return its result table."""
     out = run_dir(spark, "sample_counts_stream")
     run_sample_counts_stream(spark, tables_dir, out, plan)
-    return spark.read.parquet(f"{out}/sample_counts")
+    return latest_result(spark, out, "sample_counts")
 
 
 # --------------------------------------------------------------------------
@@ -147,20 +163,20 @@ def run_sampling_frame_stream(
     max_files_per_trigger: int | None = None,
     once: bool = True,
 ):
-    """Start (or resume) the Table 2.5 stream; the result table is ``<output_dir>/sampling_frame``."""
+    """Start (or resume) the Table 2.5 stream; :func:`latest_result` reads ``sampling_frame`` from ``output_dir``."""
     t = Tables(spark, tables_dir)
     trips = stream_source(spark, trips_path or table_path(tables_dir, "landing_trips"), "landing_trips", max_files_per_trigger)
     state = frame_trips(trips, t["logbook_vessels"], plan).groupBy("rfmo", "vessel_type_code").agg(
         F.count(F.lit(1)).alias("n_trips")
     )
-    result_path = f"{output_dir}/sampling_frame"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        frame = batch.select(
             "rfmo",
             (F.col("n_trips") / F.lit(float(plan.n_years))).alias("avg_psu"),
             vessel_type_label("vessel_type_code", plan).alias("vessel_type"),
-        ).write.mode("overwrite").parquet(result_path)
+        )
+        _publish(frame, output_dir, "sampling_frame", batch_id)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, f"{output_dir}/_checkpoint_sampling_frame", once)
@@ -170,4 +186,4 @@ def sampling_frame_stream(spark: SparkSession, tables_dir: str, plan: WorkPlan =
     """Run the Table 2.5 stream over the tables as they stand and return its result table."""
     out = run_dir(spark, "sampling_frame_stream")
     run_sampling_frame_stream(spark, tables_dir, out, plan)
-    return spark.read.parquet(f"{out}/sampling_frame")
+    return latest_result(spark, out, "sampling_frame")

@@ -4,7 +4,7 @@ import os
 
 from comparison import assert_same_rows
 from fishwork.plans.sql import reference_sql
-from fishwork.streaming import run_sample_counts_stream, run_sampling_frame_stream
+from fishwork.streaming import latest_result, run_sample_counts_stream, run_sampling_frame_stream
 
 
 def _split(spark, tables, name, folder, n_files):
@@ -29,11 +29,15 @@ def test_sample_counts_stream_resumes_without_loss_or_double_count(spark, data_r
     _land(f"{scratch_dir}/seine_all", seine_files[2:], seine_in)
     _land(f"{scratch_dir}/ll_all", ll_files[:1], ll_in)
     run_sample_counts_stream(spark, tables, out, seine_path=seine_in, longline_path=ll_in, max_files_per_trigger=1)
+    # Readers of this version aren't disturbed by later ones.
+    early = latest_result(spark, out, "sample_counts")
+    seen = early.count()
     _land(f"{scratch_dir}/seine_all", seine_files[:2], seine_in)
     _land(f"{scratch_dir}/ll_all", ll_files[1:], ll_in)
     run_sample_counts_stream(spark, tables, out, seine_path=seine_in, longline_path=ll_in, max_files_per_trigger=2)
     run_sample_counts_stream(spark, tables, out, seine_path=seine_in, longline_path=ll_in)
-    result = spark.read.parquet(f"{out}/sample_counts")
+    result = latest_result(spark, out, "sample_counts")
+    assert early.count() == seen and early.inputFiles() != result.inputFiles()
     assert_same_rows(result, tables, reference_sql("sample_counts"))
 
 
@@ -50,4 +54,4 @@ def test_sampling_frame_stream_counts_late_trips_once(spark, data_root, scratch_
     _land(src, files[3:], dest)
     run_sampling_frame_stream(spark, tables, out, trips_path=dest, max_files_per_trigger=1)
     run_sampling_frame_stream(spark, tables, out, trips_path=dest)
-    assert_same_rows(spark.read.parquet(f"{out}/sampling_frame"), tables, reference_sql("sampling_frame_table"))
+    assert_same_rows(latest_result(spark, out, "sampling_frame"), tables, reference_sql("sampling_frame_table"))
