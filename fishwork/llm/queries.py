@@ -14,10 +14,13 @@ from fishwork.llm import language, pii, quality, toxicity
 from fishwork.llm.bpe import encode_texts, load_codec
 from fishwork.llm.digest import fingerprint_edits
 from fishwork.llm.embedding_dedup import near_duplicate_vectors
+from fishwork.llm.fill_middle import fill_in_middle, restore_texts
 from fishwork.llm.learning import in_fold
 from fishwork.llm.mixing import mixed_sizes
+from fishwork.llm.sharding import shuffle_into_shards
 from fishwork.llm.simhash import near_duplicates
 from fishwork.llm.url_filter import Rule, judge_urls
+from fishwork.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -120,3 +123,33 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document after a uniform shuffle into 16 shards with equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return shuffle_into_shards(docs, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with hashes of the result and of the text restored from it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n"))
+    return restore_texts(fill_in_middle(docs)).select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_chars").cast("long").alias("prefix_chars"),
+        F.col("middle_chars").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's first eight whitened components.  Deviations beyond 64 bits become null."""
+    return whiten(_table(spark, tables_dir, "embeddings"), components=8).withColumn("deviation", F.col("deviation").try_cast("long"))
