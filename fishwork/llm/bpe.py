@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from fishwork.llm.workers import release_memory
+
 # White space that separates words in every tokenizer; rarer kinds are left to the tokenizer's own rules.
 _CHUNK = re.compile(r"[^ \t\r\n]+")
 # Rows given back at a time, so that a task holds few results.
 _SLICE_ROWS = 1000
 # Characters of text encoded together, and encoded chunks kept for the texts after them.
-_GROUP_CHARS = 2_000_000
-_KEPT_CHUNKS = 200_000
+_GROUP_CHARS = 1_000_000
+_KEPT_CHUNKS = 50_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -153,9 +155,8 @@ class BpeCodec:
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         chunks = [_CHUNK.findall(text) for text in texts]
-        if len(self.known) > _KEPT_CHUNKS:
-            self.known.clear()
-            self.apart.clear()
+        if len(self.known) + len(self.apart) > 2 * _KEPT_CHUNKS:
+            self.forget()
         counts = Counter(chain.from_iterable(chunks))
         new = [chunk for chunk in counts if chunk not in self.known]
         new = dict(zip(new, self._split(new))) if new else {}
@@ -169,6 +170,11 @@ class BpeCodec:
             if counts[chunk] == 1:
                 del self.known[chunk]
 
+    def forget(self) -> None:
+        """Let go of what was kept from earlier texts."""
+        self.known.clear()
+        self.apart.clear()
+
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
         group, chars = [], 0
@@ -217,6 +223,8 @@ def encode_texts(
                 if decoded_col:
                     columns.append(pa.array([shared.value.decode(own.tolist()) for own in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
+        shared.value.forget()
+        release_memory()
 
     return carried.mapInArrow(encode, T.StructType(fields))
 
