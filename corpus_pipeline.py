@@ -28,10 +28,15 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; of rows with equal ids, one."""
+    """The document with the smallest id of each group of near copies.
+
+    Of rows with the same id and text one stays; other rows that share an id
+    stay or go together.  Documents without an id stay, as nothing tells them apart.
+    """
     found = near_duplicates(docs, shingle=4, max_bits=4)
-    kept = found.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    copies = found.where("doc_id <> component_id").select("doc_id")
+    rows = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    return rows.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix of all sources: a row for each piece of a document that a slot takes."""
+    """The mix of all sources: a row for each piece of a document that a slot takes, in the order of the slots."""
     return mix(docs).select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
