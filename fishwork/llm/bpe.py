@@ -34,7 +34,7 @@ _CHUNK = re.compile(r"[^ \t\r\n]+")
 _SLICE_ROWS = 1000
 # Characters of text encoded together, and encoded chunks kept for the texts after them.
 _GROUP_CHARS = 1_000_000
-_KEPT_CHUNKS = 50_000
+_KEPT_CHUNKS = 100_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -155,7 +155,7 @@ class BpeCodec:
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         chunks = [_CHUNK.findall(text) for text in texts]
-        if len(self.known) + len(self.apart) > 2 * _KEPT_CHUNKS:
+        if len(self.known) > _KEPT_CHUNKS or len(self.apart) > 3 * _KEPT_CHUNKS:
             self.forget()
         counts = Counter(chain.from_iterable(chunks))
         new = [chunk for chunk in counts if chunk not in self.known]

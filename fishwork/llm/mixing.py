@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishwork.llm.storage import stored
+from fishwork.llm.workers import release_memory
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of all sources to a stream, so that no task packs a whole source, and streams numbered in one go.
 _STREAM_DOCS = 512
 _NUMBERED = 4096
-# Slots whose blocks are looked up, or whose texts are put in order, by one task.
+# Slots whose blocks are looked up by one task.
 _TASK_SLOTS = 1 << 14
 
 
@@ -136,17 +137,8 @@ def _streams(packed: DataFrame, block_words: int) -> DataFrame:
     return numbered.select("source", "stream", "words", "blocks", (F.col("first") + F.col("within")).alias("first_block"))
 
 
-def _tasks(slots: int) -> int:
-    return -(-slots // _TASK_SLOTS) or 1
-
-
-def _draw(streams: DataFrame, plan: MixPlan) -> tuple[DataFrame, DataFrame, int]:
-    """How the sources are mixed.
-
-    Returns per source its ``source_size`` and ``target``; the ``block`` of
-    ``source`` that each ``slot`` of each ``shard`` takes; and the number of
-    slots.
-    """
+def _draw(streams: DataFrame, plan: MixPlan) -> tuple[DataFrame, DataFrame]:
+    """Per source its ``source_size`` and ``target``; and the ``block`` of ``source`` that each ``slot`` of each ``shard`` takes."""
     spark = streams.sparkSession
     # One row per source.
     totals = streams.groupBy("source").agg(F.sum("words"), F.sum("blocks")).collect()
@@ -176,7 +168,7 @@ def _draw(streams: DataFrame, plan: MixPlan) -> tuple[DataFrame, DataFrame, int]
     ends = F.least(F.col("part") + _TASK_SLOTS, "n") - 1
     taken = (
         drawn.withColumn("part", parts)
-        .repartition(_tasks(sum(slots)), "source", "shard", "part")
+        .repartition(-(-sum(slots) // _TASK_SLOTS) or 1, "source", "shard", "part")
         .withColumn("i", F.explode(F.sequence("part", ends)))
         .select(
             "source",
@@ -189,7 +181,7 @@ def _draw(streams: DataFrame, plan: MixPlan) -> tuple[DataFrame, DataFrame, int]
         [(row[0], int(row[1]), float(target)) for row, target in zip(totals, targets)],
         "source string, source_size long, target double",
     )
-    return sources, taken, sum(slots)
+    return sources, taken
 
 
 def _keyed(docs: DataFrame, id_col: str, source_col: str, text_col: str, *more: F.Column) -> DataFrame:
@@ -211,7 +203,7 @@ def mixed_sizes(
     sized = stored(_keyed(docs, id_col, source_col, text_col), "sizes")
     packed = stored(_pack(sized, _stream_count(sized)), "packed")
     streams = stored(_streams(packed, plan.block_words), "streams")
-    sources, taken, _ = _draw(streams, plan)
+    sources, taken = _draw(streams, plan)
     times = stored(taken.groupBy("source", "block").agg(F.count("*").alias("times")), "taken_blocks")
     length = F.lit(plan.block_words)
     nth_block = F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("size") - 1) / length)))
@@ -252,18 +244,19 @@ def mix(
 
     Rows have the columns of ``docs``, the text cut to the piece, and
     ``shard`` and ``slot`` (which replace columns of those names).  The
-    pieces of a slot make up one block.  Rows lie in the order of the mix:
-    each task has whole runs of a shard's slots, so a written mix can be read
-    block after block.  Texts are handled as in :func:`mixed_sizes`.
+    pieces of a slot make up one block.  Texts are handled as in
+    :func:`mixed_sizes`.
     """
     sized = stored(_keyed(docs, id_col, source_col, text_col), "sizes")
     n_streams = _stream_count(sized)
     streams = stored(_streams(_pack(sized, n_streams), plan.block_words), "streams")
-    _, taken, slots = _draw(streams, plan)
+    _, taken = _draw(streams, plan)
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(t, s, plan.block_words) for t, s in zip(texts, starts)], dtype=object)
+        pieces = pd.Series([cut_words(t, s, plan.block_words) for t, s in zip(texts, starts)], dtype=object)
+        release_memory()
+        return pieces
 
     doc = F.struct(*[F.col(c) for c in docs.columns if c != text_col])
     rows = _pack(_keyed(docs, id_col, source_col, text_col, F.col(text_col).alias("text"), doc.alias("doc")).where("size > 0"), n_streams)
@@ -273,6 +266,4 @@ def mix(
         .withColumn("block", F.col("first_block") + F.floor(F.col("start") / plan.block_words) + F.col("at"))
     )
     kept = [F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
-    run = F.floor(F.col("slot") / _TASK_SLOTS)
-    mixed = pieces.join(taken, ["source", "block"]).repartition(_tasks(slots), "shard", run)
-    return mixed.sortWithinPartitions("shard", "slot", "start", "at").select(*kept, "shard", "slot")
+    return pieces.join(taken, ["source", "block"]).select(*kept, "shard", "slot")

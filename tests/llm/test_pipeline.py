@@ -5,7 +5,6 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from fishwork.llm.mixing import MixPlan, mix
 
@@ -41,19 +40,16 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, pipeline):
     assert masked.columns == docs.columns and masked.count() == len(rows)
 
 
-def test_written_mix_reads_block_after_block(spark, scratch_dir):
+def test_pieces_of_a_slot_make_up_a_block(spark):
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(7 * i % 50)), "ab"[i % 2]) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mix(docs, MixPlan(block_words=16, shards=3)).write.parquet(f"{scratch_dir}/mix")
-    for file in Path(scratch_dir, "mix").glob("*.parquet"):
-        pieces = spark.read.parquet(str(file)).coalesce(1).withColumn("at", F.monotonically_increasing_id()).orderBy("at").collect()
-        slots = [(r.shard, r.slot) for r in pieces]
-        assert slots == sorted(slots)
-        blocks = {}
-        for piece in pieces:
-            blocks.setdefault((piece.shard, piece.slot), []).extend(piece.text.split())
-        for words in blocks.values():
-            # Within a document, its words follow each other; a new one starts at its first word.
-            steps = [tuple(map(int, w[1:].split("x"))) for w in words]
-            assert len(words) <= 16
-            assert all(b == (a[0], a[1] + 1) or b[1] == 0 for a, b in zip(steps, steps[1:]))
+    blocks = {}
+    for piece in mix(docs, MixPlan(block_words=16, shards=3)).collect():
+        blocks.setdefault((piece.shard, piece.slot), []).append((piece.source, piece.text.split()))
+    for shard in range(3):
+        slots = sorted(slot for s, slot in blocks if s == shard)
+        assert slots == list(range(len(slots)))
+    sizes = Counter(sum(len(words) for _, words in pieces) for pieces in blocks.values())
+    # Only the last block of a stream is shorter.
+    assert max(sizes) == 16 and sizes[16] > 0.9 * len(blocks)
+    assert all(len({source for source, _ in pieces}) == 1 for pieces in blocks.values())
