@@ -9,21 +9,27 @@ table) write them below the session's shared folder, or below
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fishwork.config import DEFAULT_PLAN, WorkPlan
 from fishwork.plans import comparisons as _comparisons
 from fishwork.plans import controls as _controls
+from fishwork.plans import estimates as _estimates
 from fishwork.plans import fleet as _fleet
 from fishwork.plans import landings as _landings
+from fishwork.plans import linkage as _linkage
 from fishwork.plans import logbook as _logbook
 from fishwork.plans import observer as _observer
 from fishwork.plans import reports as _reports
 from fishwork.session import run_dir, shared_dir
 from fishwork.sources.csv import write_report
 from fishwork.sources.tables import Tables
+from fishwork.sources.workbooks import decode_plan_workbooks, plan_sheet
 
 
 # Rows per written Parquet file, so files stay a manageable size at any scale.
@@ -104,6 +110,11 @@ def template_species_names(spark: SparkSession, tables_dir: str, plan: WorkPlan
     return _landings.template_species_names(_t(spark, tables_dir)["catch_statistics"], plan)
 
 
+def catch_spellings(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """Fleet and species spellings that the reports miss or split."""
+    return _landings.catch_spellings(_t(spark, tables_dir)["catch_statistics"])
+
+
 def stock_landings(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
     """Table 2.1 without its sampling flags."""
     t = _t(spark, tables_dir)
@@ -293,6 +304,94 @@ def plan_against_data(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEF
     return _comparisons.plan_against_data(_t(spark, tables_dir)["workplan_stocks"], stocks_table(spark, tables_dir, plan))
 
 
+# Every year that a plan can cover.
+ALL_YEARS = tuple(range(1900, 2200))
+
+
+def sampling_achievement(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, plan: WorkPlan = DEFAULT_PLAN
+) -> DataFrame:
+    """Individuals planned in the national work plans beside those sampled at sea in each plan's own years."""
+    t = _t(spark, tables_dir)
+    decoded = decoded_workbooks(spark, tables_dir, output_dir or run_dir(spark, "sampling_achievement"))
+    counts = _counts(t, replace(plan, reference_years=ALL_YEARS, target_years=None))
+    return _comparisons.sampling_achievement(plan_sheet(decoded, "variables"), counts, plan)
+
+
+def regional_sampling_gaps(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, plan: WorkPlan = DEFAULT_PLAN
+) -> DataFrame:
+    """Stocks that the work plans of all member states land in quantity but don't sample."""
+    decoded = decoded_workbooks(spark, tables_dir, output_dir or run_dir(spark, "regional_sampling_gaps"))
+    return _comparisons.regional_sampling_gaps(plan_sheet(decoded, "stocks"), plan)
+
+
+def linked_vessels(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """Each observer vessel's counterpart in the logbooks, found by country and name."""
+    t = _t(spark, tables_dir)
+    return _linkage.linked_vessels(t["observer_vessels"], t["logbook_vessels"])
+
+
+def observed_trip_links(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """The logbook trip that each observer trip was made on."""
+    t = _t(spark, tables_dir)
+    shared_dir(spark)
+    return _linkage.observed_trip_links(t["observer_trips"], t["observer_vessels"], t["landing_trips"], t["logbook_vessels"])
+
+
+# --------------------------------------------------------------------------
+# Late records and precision
+# --------------------------------------------------------------------------
+
+def report_revisions(
+    spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN, as_of_years: Sequence[int] = range(2021, 2026)
+) -> DataFrame:
+    """The figures of the three reports as they were known on 1 January of each of ``as_of_years``.
+
+    Trips recorded later don't exist yet.  The measurements are summed per
+    trip before they meet the trips, and Spark does that once for all dates.
+    """
+    t = _t(spark, tables_dir)
+    known = []
+    for year in as_of_years:
+        day = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+        seen, landed = (t[name].where(F.col("recorded_at") < day.cast("timestamp_ntz")) for name in ("observer_trips", "landing_trips"))
+        figures = _reports.report_figures(
+            t["stock_template"],
+            _observer.sample_counts(t["seine_lengths"], t["longline_catches"], seen, t["observer_vessels"], plan),
+            _logbook.port_length_totals(t["port_lengths"], landed, t["logbook_vessels"], plan),
+            _logbook.trip_rfmo_assignment(_logbook.landing_trips_extract(landed, t["logbook_vessels"], plan), plan),
+            plan,
+        )
+        known.append(figures.select(day.alias("as_of"), "*"))
+    return reduce(DataFrame.unionByName, known)
+
+
+def late_trip_estimates(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """How many trips each landing year will have once late logbooks are in."""
+    t = _t(spark, tables_dir)
+    return _estimates.late_trip_estimates(t["landing_trips"], t["logbook_vessels"], plan)
+
+
+def length_precision(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """Mean length of each species per year and ocean, with its standard error."""
+    t = _t(spark, tables_dir)
+    return _estimates.length_precision(t["seine_lengths"], t["observer_trips"], t["observer_vessels"], plan)
+
+
+def length_weight_relations(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """The length-weight relation of each species."""
+    return _estimates.length_weight_relations(_t(spark, tables_dir)["seine_lengths"])
+
+
+def landings_at_length(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """Fish landed per year, ocean, species and length class."""
+    t = _t(spark, tables_dir)
+    return _estimates.landings_at_length(
+        t["landing_lots"], t["landing_trips"], t["logbook_vessels"], t["port_lengths"], t["seine_lengths"], plan
+    )
+
+
 # --------------------------------------------------------------------------
 # The report run
 # --------------------------------------------------------------------------
@@ -347,6 +446,16 @@ def _sheets(spark: SparkSession, tables_dir: str):
     return t["workplan_stocks"], t["workplan_variables"]
 
 
+def _kept_in(folder: str) -> Callable[[str, DataFrame], DataFrame]:
+    """Writes a table as ``folder/<name>`` and goes on with the written rows."""
+
+    def keep(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    return keep
+
+
 def check_workbook(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, plan: WorkPlan = DEFAULT_PLAN
 ) -> tuple[_controls.WorkbookChecks, str]:
@@ -355,15 +464,34 @@ def check_workbook(
     Each control becomes a Parquet table ``controls/<name>`` beside the sheet,
     and the returned controls read those tables.
     """
-    checks = _controls.workbook_checks(*_sheets(spark, tables_dir), plan)
     out = output_dir or run_dir(spark, "workbook_checks")
-    path = write_report(checks.relinked.orderBy("sheet_row"), out, "table_2_1")
-    written = {}
-    for name, control in checks.controls.items():
-        table = f"{out}/controls/{name}"
-        control.write.parquet(table)
-        written[name] = spark.read.parquet(table)
-    return replace(checks, controls=written), path
+    checks = _controls.workbook_checks(*_sheets(spark, tables_dir), plan, keep=_kept_in(f"{out}/controls"))
+    return checks, write_report(checks.relinked.orderBy("sheet_row"), out, "table_2_1")
+
+
+def decoded_workbooks(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """The sheets of all filled-in work plans, decoded once and written below ``out``."""
+    return _kept_in(out)("sheets", decode_plan_workbooks(_t(spark, tables_dir)["plan_workbooks"]))
+
+
+def workplan_workbook_checks(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, plan: WorkPlan = DEFAULT_PLAN
+) -> DataFrame:
+    """Check many filled-in work plans, each by itself, and return their reconciled rows with what was found.
+
+    Below ``output_dir`` go the relinked stocks sheets and the eleven controls
+    (``controls/<name>``), all with ``workbook_id``, and ``quarantine``: the
+    workbooks that can't be read or lack a sheet, with the reason.
+    """
+    out = output_dir or run_dir(spark, "workplan_workbook_checks")
+    decoded = decoded_workbooks(spark, tables_dir, out)
+    names = _t(spark, tables_dir)["plan_workbooks"].select("workbook_id", "file_name")
+    rejected = decoded.where(F.col("problem").isNotNull()).select("workbook_id", "problem")
+    _kept_in(out)("quarantine", rejected.join(names, "workbook_id"))
+    per = ["workbook_id"]
+    stocks, variables = plan_sheet(decoded, "stocks"), plan_sheet(decoded, "variables")
+    checks = _controls.workbook_checks(stocks, variables, plan, per, keep=_kept_in(f"{out}/controls"))
+    return _controls.checked_rows(checks, plan, per)
 
 
 def workbook_checks(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
@@ -413,4 +541,7 @@ QUERY_NAMES = (
     "threshold_by_coverage", "major_threshold_by_coverage", "uncovered_major_stocks", "reconcile_plan",
     "missing_stocks", "missing_stocks_by_region", "orphan_stocks", "orphan_stocks_by_region",
     "matched_stocks_by_region", "observer_coverage", "landings_source_comparison", "plan_against_data",
+    "linked_vessels", "observed_trip_links", "report_revisions", "late_trip_estimates", "length_precision",
+    "catch_spellings", "length_weight_relations", "landings_at_length", "regional_sampling_gaps",
+    "sampling_achievement", "workplan_workbook_checks",
 )

@@ -86,9 +86,22 @@ def reconcile(
     return joined.select(*cols)
 
 
-def frequency(df: DataFrame, col: str, name: str = "n") -> DataFrame:
-    """One-way counts of the non-null values of ``col``."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
+def frequency(df: DataFrame, col: str, name: str = "n", per: Sequence[str] = ()) -> DataFrame:
+    """One-way counts of the non-null values of ``col``, for each value of the ``per`` columns."""
+    return df.where(F.col(col).isNotNull()).groupBy(*per, col).agg(F.count(F.lit(1)).alias(name))
+
+
+def contingency_per(df: DataFrame, row: str, col: str, per: Sequence[str], name: str = "n") -> DataFrame:
+    """:func:`contingency` for each value of the ``per`` columns, over the levels that occur there.
+
+    A group's levels are laid out from two small arrays; pass columns with few levels a group.
+    """
+    pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(*per, row, col).agg(F.count(F.lit(1)).alias("__n"))
+    levels = df.groupBy(*per).agg(F.collect_set(row).alias("__rows"), F.collect_set(col).alias("__cols"))
+    grid = levels.select(*per, F.explode("__rows").alias(row), "__cols").select(*per, row, F.explode("__cols").alias(col))
+    return grid.join(pairs, [*per, row, col], "left").select(
+        *per, row, col, F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias(name)
+    )
 
 
 def contingency(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:

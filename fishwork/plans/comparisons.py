@@ -105,3 +105,55 @@ def plan_against_data(plan_stocks: DataFrame, computed_stocks: DataFrame) -> Dat
         "declared_covered", "computed_covered", "declared_selected", "computed_selected",
         differ("t", "landings_differ"), differ("covered", "covered_differ"), differ("selected", "selected_differ"),
     )
+
+
+def sampling_achievement(variables: DataFrame, counts: DataFrame, plan: WorkPlan) -> DataFrame:
+    """Individuals that the national work plans meant to sample, and those sampled at sea in each plan's own years.
+
+    ``variables`` holds the variables sheets of many workbooks, ``counts``
+    the sample counts of all years.  The yearly counts of an ocean, species
+    and variable are few; each plan row adds up those of its years.
+    """
+    years = F.split("implementation_years", "-")
+    planned = controls.drop_guidance(variables).where(
+        (F.col("ms") == plan.ms)
+        & F.col("rfmo").isin(list(plan.rfmos))
+        & F.col("biological_variable").isNotNull()
+        & F.col("implementation_years").rlike(r"^[0-9]{4}-[0-9]{4}\z")
+    )
+    yearly = counts.groupBy(
+        ocean_rfmo("ocean_code", plan).alias("rfmo"), F.col("specie_name").alias("species"), F.col("variable").alias("biological_variable")
+    ).agg(F.collect_list(F.struct("year", "n")).alias("sampled"))
+    rows = planned.join(yearly, ["rfmo", "species", "biological_variable"], "left")
+    in_period = F.filter("sampled", lambda s: s.year.between(years[0].cast("int"), years[1].cast("int")))
+    total = F.aggregate(in_period, F.lit(0).cast("long"), lambda sum_, s: sum_ + s.n)
+    return rows.withColumns(
+        {"planned_n": parse_number("n_to_sample"), "sampled_n": F.when(F.col("sampled").isNull(), 0).otherwise(total)}
+    ).select(
+        "workbook_id", "sheet_row", "implementation_years", "rfmo", "species", "area", "biological_variable", "planned_n", "sampled_n",
+        F.when(F.col("planned_n") != 0, 100 * F.col("sampled_n") / F.col("planned_n")).alias("achieved_pct"),
+    )
+
+
+def regional_sampling_gaps(stocks: DataFrame, plan: WorkPlan) -> DataFrame:
+    """Each stock's landings and coverage over the plans of all member states, and whether it is landed in quantity but sampled by none.
+
+    ``stocks`` holds the stocks sheets of many workbooks.  Of the workbooks
+    of a member state and period, the one with the largest id counts.
+    """
+    stock = ["reference_period", *STOCK]
+    rows = controls.drop_guidance(stocks).where(F.col("ms").isNotNull())
+    by_state = rows.groupBy("workbook_id", "ms", *stock).agg(
+        F.max(parse_number("avg_landings_t")).alias("landings"),
+        F.coalesce(F.bool_or(F.col("length_covered") == "Y"), F.lit(False)).alias("covers"),
+        F.coalesce(F.bool_or(F.col("bio_selected") == "Y"), F.lit(False)).alias("selects"),
+    )
+    latest = rows.groupBy("ms", F.col("reference_period").alias("period")).agg(F.max("workbook_id").alias("workbook_id"))
+    current = by_state.join(latest, ["ms", "workbook_id"]).where(F.col("reference_period").eqNullSafe(F.col("period")))
+    gap = (F.col("landings_t") >= plan.major_landings_tonnes) & (F.col("n_covering") == 0) & (F.col("n_selecting") == 0)
+    return current.groupBy(*stock).agg(
+        F.count("*").alias("n_states"),
+        F.sum("landings").alias("landings_t"),
+        F.count_if("covers").alias("n_covering"),
+        F.count_if("selects").alias("n_selecting"),
+    ).withColumn("gap", F.coalesce(gap, F.lit(False)))

@@ -193,3 +193,21 @@ def stock_landings(stock_template: DataFrame, catch_statistics: DataFrame, plan:
         F.lit("N").alias("regional_agreement"),
         alias_comment("rfmo", "species", plan).alias("comments"),
     )
+
+
+def catch_spellings(catch_statistics: DataFrame) -> DataFrame:
+    """Fleet and species spellings other than their name's usual one, with the rows and tonnes that bear them.
+
+    Spellings differ in case, white space or invisible characters only; the
+    usual one is on most rows, or comes first among equals.
+    """
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("spelling")) for c in ("fleet", "species")])
+    spelled = catch_statistics.select("rfmo", "tonnes", F.inline(fields)).groupBy("field", "rfmo", "spelling").agg(
+        F.count("*").alias("n_records"), F.coalesce(F.sum("tonnes"), F.lit(0)).cast("decimal(38,4)").alias("tonnes")
+    )
+    name = F.regexp_replace(F.lower("spelling"), r"(?U)[\s\p{Cf}]", "")
+    spellings = spelled.groupBy("field", "spelling").agg(F.sum("n_records").alias("n"))
+    usual = spellings.groupBy("field", name.alias("name")).agg(F.min(F.struct(-F.col("n"), "spelling")).getField("spelling").alias("usual_spelling"))
+    return spelled.withColumn("name", name).join(usual, ["field", "name"]).where("spelling <> usual_spelling").select(
+        "field", "rfmo", "spelling", "usual_spelling", "n_records", "tonnes"
+    )

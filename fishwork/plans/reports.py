@@ -153,3 +153,25 @@ def error_rfmo_counts(counts: DataFrame, port_totals: DataFrame, assigned_trips:
         F.lit("landing_trips").alias("source"), "n_error"
     )
     return unmapped(counts, "sample_counts").unionByName(unmapped(port_totals, "port_length_totals")).unionByName(trips)
+
+
+def report_figures(template: DataFrame, counts: DataFrame, port_totals: DataFrame, assigned_trips: DataFrame, plan: WorkPlan) -> DataFrame:
+    """The figures and flags of Tables 2.1, 2.2 and 2.5, one a row: ``(report, template_row, rfmo, item, variable, value)``."""
+    none = F.lit(None)
+    flags = stock_sampling_flags(template, counts, port_totals, plan)
+    declared = F.array(*[
+        F.struct(F.lit(flag).alias("variable"), (F.col(flag) == "Y").cast("double").alias("value")) for flag in ("length_covered", "bio_selected")
+    ])
+    variables = biological_variables_table(variable_means_from(counts, plan), template, plan)
+    frame = logbook.sampling_frame_table(assigned_trips, plan)
+    return (
+        flags.select(F.lit("2.1").alias("report"), "template_row", "rfmo", F.col("species").alias("item"), F.inline(declared))
+        .unionByName(variables.select(
+            F.lit("2.2").alias("report"), none.cast("int").alias("template_row"), "rfmo", F.col("species").alias("item"),
+            F.col("biological_variable").alias("variable"), F.col("mean_individuals").alias("value"),
+        ))
+        .unionByName(frame.select(
+            F.lit("2.5").alias("report"), none.cast("int").alias("template_row"), "rfmo", F.col("vessel_type").alias("item"),
+            none.cast("string").alias("variable"), F.col("avg_psu").alias("value"),
+        ))
+    )

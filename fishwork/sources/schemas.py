@@ -92,6 +92,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("n_to_sample", T.StringType()), ("regional_plan", T.StringType()),
         ("comments", T.StringType()),
     ),
+    "plan_workbooks": _s(
+        ("workbook_id", T.LongType()), ("file_name", T.StringType()), ("content", T.BinaryType()),
+    ),
 }
 
 # The stock key shared by the two sheets of a filled-in work plan.

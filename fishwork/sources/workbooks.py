@@ -18,6 +18,7 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from xml.etree import ElementTree
@@ -286,3 +287,50 @@ def read_workplan_workbook(spark: SparkSession, path: str) -> tuple[DataFrame, D
             df.select((F.col("sheet_row") - WORKPLAN_HEADER_ROW).alias("sheet_row"), *names)
         )
     return sheets[0], sheets[1]
+
+
+# What a cut-off, damaged or foreign file raises while it is decoded.
+_UNREADABLE = (ValueError, LookupError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error, ElementTree.ParseError)
+_SHEETS = {"stocks": STOCKS_SHEET, "variables": VARIABLES_SHEET}
+
+
+def _plan_cells(content: bytes | None) -> Iterator[tuple[str, int, dict[int, str]]]:
+    """Sheet, plan row and non-blank cells of every row of a filled-in work plan's two sheets."""
+    if content is None:
+        raise WorkbookError("no content")
+    for sheet, title in _SHEETS.items():
+        for row, cells in sheet_rows(content, title):
+            filled = {column: text.strip() for column, text in cells.items() if text.strip()}
+            if row > WORKPLAN_HEADER_ROW and filled:
+                yield sheet, row - WORKPLAN_HEADER_ROW, filled
+
+
+def decode_plan_workbooks(workbooks: DataFrame, id_col: str = "workbook_id", content_col: str = "content") -> DataFrame:
+    """The rows of filled-in work plans held as ``.xlsx`` files in a binary column.
+
+    One row per workbook, sheet (``stocks`` or ``variables``) and row with a
+    value: ``(<id_col>, sheet, sheet_row, cells, problem)``.  Cells are text
+    without surrounding spaces, blank ones null.  A workbook that can't be
+    read whole gives a single row that names the ``problem``.
+    """
+    width = max(len(SCHEMAS[f"workplan_{sheet}"].fields) - 1 for sheet in _SHEETS)
+    schema = f"{id_col} {dict(workbooks.dtypes)[id_col]}, sheet string, sheet_row int, cells array<string>, problem string"
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, content in zip(batch[id_col], batch[content_col]):
+                try:
+                    rows = [(key, s, n, [cells.get(i) for i in range(width)], None) for s, n, cells in _plan_cells(content)]
+                except _UNREADABLE as error:
+                    rows = [(key, None, None, None, f"{type(error).__name__}: {error}")]
+                if rows:
+                    yield pd.DataFrame(rows, columns=[id_col, "sheet", "sheet_row", "cells", "problem"]).astype({"sheet_row": "Int32"})
+
+    return workbooks.select(id_col, content_col).mapInPandas(decode, schema)
+
+
+def plan_sheet(decoded: DataFrame, sheet: str, id_col: str = "workbook_id") -> DataFrame:
+    """One sheet of decoded work plans, with the columns of ``workplan_stocks`` or ``workplan_variables`` after the id."""
+    names = [f.name for f in SCHEMAS[f"workplan_{sheet}"].fields if f.name != "sheet_row"]
+    rows = decoded.where(F.col("sheet") == sheet)
+    return rows.select(id_col, "sheet_row", *[F.col("cells")[i].alias(name) for i, name in enumerate(names)])

@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the sample counts and of Table 2.5.
+"""Structured Streaming versions of the sample counts, of Table 2.5 and of length quantiles.
 
 Measurements and landing trips arrive as files; the trip and vessel tables
 are read as static tables and joined to each micro-batch.  Each stream keeps
@@ -13,6 +13,8 @@ landing still count.
 
 from fishwork.streaming.jobs import (
     latest_result,
+    length_quantiles_stream,
+    run_length_quantiles_stream,
     run_sample_counts_stream,
     run_sampling_frame_stream,
     sample_counts_stream,
@@ -21,6 +23,8 @@ from fishwork.streaming.jobs import (
 
 __all__ = [
     "latest_result",
+    "length_quantiles_stream",
+    "run_length_quantiles_stream",
     "run_sample_counts_stream",
     "run_sampling_frame_stream",
     "sample_counts_stream",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fishwork.config import DEFAULT_PLAN, WorkPlan
 from fishwork.functions.expressions import in_years, trip_rfmo, vessel_type_label
 from fishwork.plans import observer
+from fishwork.plans.estimates import measured_fish
 from fishwork.session import run_dir
 from fishwork.sources.schemas import SCHEMAS
 from fishwork.sources.tables import Tables, table_path
@@ -44,7 +45,7 @@ def _publish(result: DataFrame, output_dir: str, name: str, batch_id: int) -> No
 
 
 def latest_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The newest complete version of result table ``name`` (``sample_counts`` or ``sampling_frame``).
+    """The newest complete version of result table ``name`` (``sample_counts``, ``length_quantiles`` or ``sampling_frame``).
 
     Earlier versions stay, so those who read one while the next is written keep a whole table.
     """
@@ -137,6 +138,69 @@ def sample_counts_stream(spark: SparkSession, tables_dir: str, plan: WorkPlan =
     return latest_result(spark, out, "sample_counts")
 
 
+# --------------------------------------------------------------------------
+# Length quantiles
+# --------------------------------------------------------------------------
+
+QUANTILES = {"p05": 5, "p50": 50, "p95": 95}
+
+
+def length_quantiles(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Number of fish and exact length quantiles per ``keys``, from the fish of each whole ``length``."""
+    in_order = F.array_sort(F.collect_list(F.struct("length", "fish")))
+    groups = counted.groupBy(*keys).agg(F.sum("fish").alias("n_fish"), in_order.alias("lengths"))
+
+    def quantile(percent: int) -> F.Column:
+        # The first length that so many of the fish don't exceed.
+        start = F.struct(F.lit(0).cast("long").alias("fish"), F.lit(None).cast("int").alias("length"))
+        enough = F.col("n_fish") * percent
+
+        def step(seen: F.Column, at: F.Column) -> F.Column:
+            fish = seen.fish + at.fish
+            reached = seen.length.isNull() & (fish * 100 >= enough)
+            return F.struct(fish.alias("fish"), F.when(reached, at.length).otherwise(seen.length).alias("length"))
+
+        return F.aggregate("lengths", start, step, lambda seen: seen.length).cast("double")
+
+    return groups.select(*keys, "n_fish", *[quantile(percent).alias(name) for name, percent in QUANTILES.items()])
+
+
+def run_length_quantiles_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str,
+    plan: WorkPlan = DEFAULT_PLAN,
+    seine_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+):
+    """Start (or resume) the length stream; :func:`latest_result` reads ``length_quantiles`` from ``output_dir``.
+
+    Lengths are whole centimetres, so the state counts the fish of each
+    length: it stays small however many fish arrive, and the quantiles are exact.
+    """
+    t = Tables(spark, tables_dir)
+    trips = observer.national_observer_trips(t["observer_trips"], t["observer_vessels"], plan).where(
+        F.col("ocean_code").isNotNull()
+    )
+    seine = stream_source(spark, seine_path or table_path(tables_dir, "seine_lengths"), "seine_lengths", max_files_per_trigger)
+    keys = ["sampling_year", "ocean_code", "specie_name"]
+    state = measured_fish(seine, plan).join(trips, "trip_id").groupBy(*keys, "length").agg(F.sum("count").alias("fish"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _publish(length_quantiles(batch, keys), output_dir, "length_quantiles", batch_id)
+
+    writer = state.writeStream.outputMode("complete").foreachBatch(publish)
+    return _run(writer, f"{output_dir}/_checkpoint_length_quantiles", once)
+
+
+def length_quantiles_stream(spark: SparkSession, tables_dir: str, plan: WorkPlan = DEFAULT_PLAN) -> DataFrame:
+    """Run the length stream over the tables as they stand and return its result table."""
+    out = run_dir(spark, "length_quantiles_stream")
+    run_length_quantiles_stream(spark, tables_dir, out, plan)
+    return latest_result(spark, out, "length_quantiles")
+
+
 # --------------------------------------------------------------------------
 # Sampling frame (Table 2.5)
 # --------------------------------------------------------------------------

@@ -4,7 +4,7 @@ import os
 
 from comparison import assert_same_rows
 from fishwork.plans.sql import reference_sql
-from fishwork.streaming import latest_result, run_sample_counts_stream, run_sampling_frame_stream
+from fishwork.streaming import latest_result, run_length_quantiles_stream, run_sample_counts_stream, run_sampling_frame_stream
 
 
 def _split(spark, tables, name, folder, n_files):
@@ -55,3 +55,13 @@ def test_sampling_frame_stream_counts_late_trips_once(spark, data_root, scratch_
     run_sampling_frame_stream(spark, tables, out, trips_path=dest, max_files_per_trigger=1)
     run_sampling_frame_stream(spark, tables, out, trips_path=dest)
     assert_same_rows(latest_result(spark, out, "sampling_frame"), tables, reference_sql("sampling_frame_table"))
+
+
+def test_length_quantiles_stream_resumes_with_exact_quantiles(spark, data_root, scratch_dir):
+    tables = f"{data_root}/odd"
+    files = _split(spark, tables, "seine_lengths", f"{scratch_dir}/all", 4)
+    arriving, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    for landed in (files[3:], files[:3]):
+        _land(f"{scratch_dir}/all", landed, arriving)
+        run_length_quantiles_stream(spark, tables, out, seine_path=arriving, max_files_per_trigger=1)
+    assert_same_rows(latest_result(spark, out, "length_quantiles"), tables, reference_sql("length_quantiles"))
