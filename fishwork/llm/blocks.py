@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,14 +19,16 @@ def meeting_blocks(rows: DataFrame, key: list[str], member: str, block: int, nee
     by ``key``, ``low`` and ``high`` thus compares all pairs of a key without
     ever holding more than two blocks.  With ``needs``, keys are left out
     unless it is true for one of their rows.
+
+    Keys are counted before their rows move, and only rows of shared keys are
+    laid out, so a very common key is split over tasks like any other.
     """
-    same_key = Window.partitionBy(*key)
+    needed = F.lit(True) if needs is None else F.max(needs)
+    shared = rows.groupBy(*key).agg(F.count("*").alias("size"), needed.alias("needed")).where("size > 1 and needed")
     blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64(member), blocks).cast("int")
     return (
-        rows.withColumn("size", F.count("*").over(same_key))
-        .withColumn("needed", F.lit(True) if needs is None else F.max(needs).over(same_key))
-        .where("size > 1 and needed")
+        rows.join(shared, key)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(*rows.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
