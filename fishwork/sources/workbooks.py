@@ -292,6 +292,8 @@ def read_workplan_workbook(spark: SparkSession, path: str) -> tuple[DataFrame, D
 # What a cut-off, damaged or foreign file raises while it is decoded.
 _UNREADABLE = (ValueError, LookupError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error, ElementTree.ParseError)
 _SHEETS = {"stocks": STOCKS_SHEET, "variables": VARIABLES_SHEET}
+# Workbooks that one task decodes.
+_TASK_WORKBOOKS = 64
 
 
 def _plan_cells(content: bytes | None) -> Iterator[tuple[str, int, dict[int, str]]]:
@@ -326,7 +328,9 @@ def decode_plan_workbooks(workbooks: DataFrame, id_col: str = "workbook_id", con
                 if rows:
                     yield pd.DataFrame(rows, columns=[id_col, "sheet", "sheet_row", "cells", "problem"]).astype({"sheet_row": "Int32"})
 
-    return workbooks.select(id_col, content_col).mapInPandas(decode, schema)
+    # Decoding a workbook takes far longer than moving it, and a table's file holds many.
+    tasks = -(-workbooks.count() // _TASK_WORKBOOKS) or 1
+    return workbooks.select(id_col, content_col).repartition(tasks).mapInPandas(decode, schema)
 
 
 def plan_sheet(decoded: DataFrame, sheet: str, id_col: str = "workbook_id") -> DataFrame:
