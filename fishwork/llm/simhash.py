@@ -33,6 +33,8 @@ from fishwork.llm.storage import stored
 _CHUNK = 1 << 16
 # Rows of a block of fingerprints that are filed together; larger groups are split.
 _BLOCK = 4096
+# Fingerprints that one task files.
+_TASK_PRINTS = 1 << 14
 # Up to this many fingerprints in a group, all pairs are compared in one go.
 _SMALL = 12
 
@@ -113,7 +115,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     The links are enough to connect every such pair, directly or through
     others, without listing all pairs of a large group.
     """
-    filed = fingerprints.select(
+    # Each fingerprint is filed many times, so its table is spread over more tasks than its size calls for.
+    tasks = -(-fingerprints.count() // _TASK_PRINTS) or 1
+    filed = fingerprints.repartition(tasks).select(
         F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in chain_masks(max_bits)])).alias("slot", "bits"),
         "fingerprint",
     )
