@@ -465,7 +465,7 @@ def check_workbook(
     and the returned controls read those tables.
     """
     out = output_dir or run_dir(spark, "workbook_checks")
-    checks = _controls.workbook_checks(*_sheets(spark, tables_dir), plan, keep=_kept_in(f"{out}/controls"))
+    checks = _controls.workbook_checks(*_sheets(spark, tables_dir), plan, keep=_kept_in(out))
     return checks, write_report(checks.relinked.orderBy("sheet_row"), out, "table_2_1")
 
 
@@ -479,8 +479,8 @@ def workplan_workbook_checks(
 ) -> DataFrame:
     """Check many filled-in work plans, each by itself, and return their reconciled rows with what was found.
 
-    Below ``output_dir`` go the relinked stocks sheets and the eleven controls
-    (``controls/<name>``), all with ``workbook_id``, and ``quarantine``: the
+    Below ``output_dir`` go ``relinked_stocks`` and the eleven
+    ``controls/<name>``, all with ``workbook_id``, and ``quarantine``: the
     workbooks that can't be read or lack a sheet, with the reason.
     """
     out = output_dir or run_dir(spark, "workplan_workbook_checks")
@@ -490,7 +490,7 @@ def workplan_workbook_checks(
     _kept_in(out)("quarantine", rejected.join(names, "workbook_id"))
     per = ["workbook_id"]
     stocks, variables = plan_sheet(decoded, "stocks"), plan_sheet(decoded, "variables")
-    checks = _controls.workbook_checks(stocks, variables, plan, per, keep=_kept_in(f"{out}/controls"))
+    checks = _controls.workbook_checks(stocks, variables, plan, per, keep=_kept_in(out))
     return _controls.checked_rows(checks, plan, per)
 
 

@@ -182,13 +182,14 @@ def workbook_checks(
 ) -> WorkbookChecks:
     """Drop each guidance row once, relink the selection flag and build every control.
 
-    ``keep`` gets each control's name and rows and returns the rows to go on
-    with; a ``keep`` that writes them spares later controls the same work.
+    ``keep`` gets a name (``relinked_stocks`` or ``controls/<control>``) with
+    its rows and returns the rows to go on with; a ``keep`` that writes them
+    spares later controls the same work.
     """
     stocks = drop_guidance(stocks_sheet)
     variables = drop_guidance(variables_sheet)
     relinked = keep("relinked_stocks", relinked_stocks(stocks, variables, per))
-    reconciled = keep("reconcile_plan", reconcile_plan(stocks, variables, per))
+    reconciled = keep("controls/reconcile_plan", reconcile_plan(stocks, variables, per))
     controls = {
         "selected_stock_consistency": selected_stock_consistency(relinked, variables, per),
         "variables_per_stock": variables_per_stock(variables, per),
@@ -201,7 +202,7 @@ def workbook_checks(
         "orphan_stocks_by_region": orphan_stocks_by_region(reconciled, per),
         "matched_stocks_by_region": matched_stocks_by_region(reconciled, per),
     }
-    kept = {name: keep(name, control) for name, control in controls.items()}
+    kept = {name: keep(f"controls/{name}", control) for name, control in controls.items()}
     return WorkbookChecks(relinked, {"reconcile_plan": reconciled, **kept})
 
 

@@ -102,7 +102,7 @@ def test_workbooks_are_checked_each_by_itself(spark, data_root, tmp_path):
 
     for name in ("reconcile_plan", "missing_stocks", "orphan_stocks_by_region", "threshold_by_coverage", "major_threshold_by_coverage",
                  "selected_stock_consistency", "relinked_stocks"):
-        written = spark.read.parquet(f"{out}/controls/{name}")
+        written = spark.read.parquet(f"{out}/{name}" if name == "relinked_stocks" else f"{out}/controls/{name}")
         single = normalise(getattr(jobs, name)(spark, tables).collect())
         for i in (1, 2):
             assert normalise(written.where(f"workbook_id = {i}").drop("workbook_id").collect()) == single, name
