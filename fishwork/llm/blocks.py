@@ -15,7 +15,7 @@ def meeting_blocks(rows: DataFrame, key: list[str], member: str, block: int, nee
 
     The rows of a key are cut into blocks of about ``block`` rows, and each
     row is repeated once for every block of its key; ``low`` and ``high`` name
-    the two blocks that meet.  A key with few rows has one group.  Grouping
+    the two blocks that meet, ``own`` the row's.  A key with few rows has one group.  Grouping
     by ``key``, ``low`` and ``high`` thus compares all pairs of a key without
     ever holding more than two blocks.  With ``needs``, keys are left out
     unless it is true for one of their rows.
@@ -31,7 +31,7 @@ def meeting_blocks(rows: DataFrame, key: list[str], member: str, block: int, nee
         rows.join(shared, key)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(*rows.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select(*rows.columns, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
 

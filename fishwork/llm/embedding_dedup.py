@@ -27,6 +27,8 @@ from fishwork.llm.storage import stored
 _BLOCK = 1024
 # In groups of up to this many vectors, pairs are compared together with those of other groups.
 _SMALL = 12
+# Vectors of a larger group that are compared with the others at a time.
+_SLICE = 64
 
 
 def lattice_point(x: np.ndarray) -> np.ndarray:
@@ -85,63 +87,107 @@ def _usable(vector: str) -> F.Column:
 
 
 def _close_pairs(
-    group: np.ndarray, home: np.ndarray, unit: np.ndarray, threshold: float
+    group: np.ndarray, home: np.ndarray, own: np.ndarray, unit: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs within a group, one of them at home in the cell, whose cosine reaches ``threshold``."""
+    """Row numbers of the pairs within a group whose cosine reaches ``threshold``, each pair once.
+
+    One of the two is at home in the cell.  In a group of two blocks, only
+    pairs across them count: the others meet in the group of their own block.
+    """
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     sizes = np.diff(starts, append=len(group))
     small = np.repeat(sizes <= _SMALL, sizes)
+    across = np.repeat(np.minimum.reduceat(own, starts) < np.maximum.reduceat(own, starts), sizes)
     for step in range(1, min(_SMALL, len(group))):
         i = np.flatnonzero(small[:-step] & (group[:-step] == group[step:]) & (home[:-step] | home[step:]))
+        i = i[~across[i] | (own[i] != own[i + step])]
         i = i[np.einsum("ij,ij->i", unit[i], unit[i + step]) >= threshold]
         yield i, i + step
     for start, size in zip(starts[sizes > _SMALL], sizes[sizes > _SMALL]):
         at = np.arange(start, start + size)
         mine = at[home[at]]
-        a, b = np.nonzero(unit[mine] @ unit[at].T >= threshold)
-        yield mine[a], at[b]
+        for first in range(0, len(mine), _SLICE):
+            a, b = np.nonzero(unit[mine[first : first + _SLICE]] @ unit[at].T >= threshold)
+            a, b = mine[first + a], at[b]
+            once = (a != b) & (~home[b] | (a < b)) & (~across[a] | (own[a] != own[b]))
+            yield a[once], b[once]
 
 
-def cosine_links(
-    vectors: DataFrame, threshold: float = 0.93, tables: int = 8, probes: int = 4, width: float = 2.0
-) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of ``vectors(id, label, vector)`` with equal labels and a cosine of ``threshold`` or more.
+def _newly_met(cells: np.ndarray, a: np.ndarray, b: np.ndarray, slot: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Which pairs have not met before ``cell`` of table ``slot``: in no earlier table, nor in a lower cell of this one."""
+    new = np.ones(len(a), bool)
+    for table in range(slot.max(initial=-1) + 1):
+        at = np.flatnonzero(new & (slot >= table))
+        one, other = cells[a[at], table], cells[b[at], table]
+        for host, guest in ((one, other), (other, one)):
+            earlier = (slot[at] > table) | (host[:, 0] < cell[at])
+            new[at[earlier & (guest == host[:, :1]).any(axis=1)]] = False
+    return new
+
+
+def _join_up(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all rows that pairs ``(a, b)`` connect the same ``root``, the first of them."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def file_vectors(vectors: DataFrame, tables: int = 8, probes: int = 4, width: float = 2.0) -> DataFrame:
+    """``vectors`` with the numbers of the cells that each ``vector`` is filed under, table by table, in ``cells``.
 
     With the default tables, at least 19 of 20 pairs at a cosine of 0.93 meet
     in some cell, and nearly all closer ones.
     """
 
-    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for _, same in rows.groupby(rows["vector"].map(len)):
-                names = cell_names(np.stack(same["vector"].to_numpy()).astype(float), tables, probes, width)
-                n, _, each = names.shape
-                yield pd.DataFrame(
-                    {
-                        "id": np.repeat(same["id"].to_numpy(), tables * each),
-                        "label": np.repeat(same["label"].to_numpy(), tables * each),
-                        "slot": np.tile(np.repeat(np.arange(tables), each), n),
-                        "cell": names.ravel(),
-                        "home": np.tile(np.arange(each) == 0, n * tables),
-                    }
-                )
-
-    label = dict(vectors.dtypes)["label"]
-    filed = vectors.mapInPandas(file, f"id long, label {label}, slot int, cell long, home boolean")
+    @F.pandas_udf("array<array<long>>")
+    def cells(batch: pd.Series) -> pd.Series:
+        named = [None] * len(batch)
+        for at in batch.groupby(batch.map(len).to_numpy()).indices.values():
+            names = cell_names(np.stack(batch.to_numpy()[at]).astype(float), tables, probes, width)
+            for i, own in zip(at, names):
+                named[i] = list(own)
+        return pd.Series(named, dtype=object)
+
+    return vectors.withColumn("cells", cells("vector"))
+
+
+def cosine_neighbours(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
+    """``(id, others, near)``: how many rows each vector is linked to, in parts to be summed, and a vector connected to it.
+
+    ``vectors(id, label, vector, copies, cells)`` come from :func:`file_vectors`;
+    each stands for ``copies`` rows.  Two are linked if their labels are equal
+    and their cosine is ``threshold`` or more.  A pair counts only in the
+    first cell where it meets.  Rows ``(id, near)`` connect all that is
+    linked, and there are never more of them than filed vectors, however many
+    pairs a group has.
+    """
+    filed = vectors.select("id", "label", F.posexplode("cells").alias("slot", "names")).select(
+        "id", "label", "slot", F.posexplode("names").alias("place", "cell")
+    )
+    filed = filed.select("id", "label", "slot", "cell", (F.col("place") == 0).alias("home"))
     key = ["label", "slot", "cell", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, group in whole_groups(batches, key):
-            for _, at in rows.groupby(rows["vector"].map(len)).indices.items():
-                ids, home = rows["id"].to_numpy()[at], rows["home"].to_numpy()[at]
-                unit = np.stack(rows["vector"].to_numpy()[at]).astype(float)
+            for at in rows.groupby(rows["vector"].map(len).to_numpy()).indices.values():
+                same = rows.iloc[at]
+                unit = np.stack(same["vector"].to_numpy()).astype(float)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                for a, b in _close_pairs(group[at], home, unit, threshold):
-                    links = pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
-                    yield links[links["a"] != links["b"]].drop_duplicates()
-
-    met = meeting_blocks(filed, ["label", "slot", "cell"], "id", _BLOCK, F.col("home")).join(vectors.select("id", "vector"), "id")
-    return grouped(met, key).mapInPandas(compare, "a long, b long").distinct()
+                cells = np.stack([np.stack(own) for own in same["cells"]])
+                ids, slot, cell, home, own, copies = (same[c].to_numpy() for c in ("id", "slot", "cell", "home", "own", "copies"))
+                others, root = np.zeros(len(same), np.int64), np.arange(len(same))
+                for a, b in _close_pairs(group[at], home, own, unit, threshold):
+                    new = _newly_met(cells, a, b, slot[a], cell[a])
+                    a, b = a[new], b[new]
+                    np.add.at(others, a, copies[b])
+                    np.add.at(others, b, copies[a])
+                    _join_up(root, a, b)
+                linked = others > 0
+                yield pd.DataFrame({"id": ids[linked], "others": others[linked], "near": ids[root[linked]]})
+
+    met = meeting_blocks(filed, ["label", "slot", "cell"], "id", _BLOCK, F.col("home"))
+    return grouped(met.join(vectors.drop("label"), "id"), key).mapInPandas(compare, "id long, others long, near long")
 
 
 def near_duplicate_vectors(
@@ -170,14 +216,11 @@ def near_duplicate_vectors(
         F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
     )
     usable = rows.where("vector is not null")
-    classes = stored(
-        usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector_classes"
-    )
-    links = stored(cosine_links(classes.select("id", "label", "vector"), threshold), "vector_links")
-    copies = classes.select("id", "copies")
-    ends = links.unionByName(links.select(F.col("a").alias("b"), F.col("b").alias("a")))
-    linked = ends.join(copies.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
-    parts = connected_components(links).withColumnRenamed("node", "id")
+    classes = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    classes = stored(file_vectors(classes), "vector_classes")
+    near = stored(cosine_neighbours(classes, threshold), "vector_neighbours")
+    linked = near.groupBy("id").agg(F.sum("others").alias("others"))
+    parts = connected_components(near.select(F.col("id").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "id")
     found = stored(
         classes.join(linked, "id", "left").join(parts, "id", "left").select(
             "label",

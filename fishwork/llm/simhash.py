@@ -127,7 +127,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
         for rows, group in whole_groups(batches, key):
             yield _group_links(group, rows["fingerprint"].to_numpy().view(np.uint64), max_bits)
 
-    groups = meeting_blocks(filed, ["slot", "bits"], "fingerprint", _BLOCK)
+    groups = meeting_blocks(filed, ["slot", "bits"], "fingerprint", _BLOCK).drop("own")
     return grouped(groups, key).mapInPandas(link, "a long, b long")
 
 

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from fishwork.llm.components import connected_components
-from fishwork.llm.embedding_dedup import lattice_point, near_duplicate_vectors
+from fishwork.llm.embedding_dedup import cosine_neighbours, file_vectors, lattice_point, near_duplicate_vectors
 from fishwork.llm.simhash import near_duplicates, simhash
 
 
@@ -92,3 +92,23 @@ def test_close_vectors_are_linked(spark):
     assert all(g <= w for g, w in zip(got, wanted))
     assert sum(got) >= 0.9 * sum(wanted)
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
+
+
+def test_a_large_group_of_close_vectors_is_counted_in_full(spark, monkeypatch):
+    # Blocks far smaller than the group, so that its pairs meet across many of them.
+    monkeypatch.setattr("fishwork.llm.embedding_dedup._BLOCK", 40)
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=16)
+    vectors = np.float32(np.concatenate((centre + 0.12 * rng.normal(size=(300, 16)), rng.normal(size=(60, 16)))))
+    vectors = np.concatenate((vectors, vectors[:20]))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r for r in near_duplicate_vectors(docs).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.93
+    assert [found[i].n_links for i in range(len(rows))] == (close.sum(axis=1) - 1).tolist()
+    assert [found[i].component_id for i in range(len(rows))] == components(len(rows), lambda i, j: close[i, j])
+    classes = file_vectors(docs.selectExpr("vec_id AS id", "label", "embedding AS vector", "1L AS copies"))
+    parts = cosine_neighbours(classes).count()
+    assert parts < close.sum() / 2
+    assert near_duplicate_vectors(docs.limit(0)).count() == 0
