@@ -63,18 +63,22 @@ class ToxicityModel:
         return float(sigmoid(self.answer(ids) - self.bars[self.language_of(ids)]))
 
 
-def _word_evidence(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """How much more often a word occurs in toxic texts than chance explains, in standard deviations."""
-    counts = np.zeros((2, BUCKETS))
-    for ids, label in zip(texts, toxic):
-        counts[int(label), np.unique(ids)] += 1
-    share = counts[1].sum() / counts.sum()
-    n = counts.sum(axis=0)
-    return (counts[1] - n * share) / np.sqrt(n * share * (1 - share) + 1)
-
-
-def train(texts: list[str], toxic: list[int], languages: list[str | None], epochs: int = 6, seed: int = 1) -> ToxicityModel:
-    """Learn from labelled texts.  With fewer than two classes, every text gets the score of the one class there is."""
+def train(
+    texts: list[str],
+    toxic: list[int],
+    languages: list[str | None],
+    epochs: int = 6,
+    rate: float = 0.2,
+    unseen: float = 0.3,
+    seed: int = 1,
+) -> ToxicityModel:
+    """Learn from labelled texts, from random embeddings and filters on.
+
+    Each time a text is shown, a share ``unseen`` of its words is left out, so
+    that the network can't rely on one word of it.  Steps get shorter the more
+    a weight has moved, which lets rare words learn as fast as common ones.
+    With fewer than two classes, every text gets the score of the one class there is.
+    """
     rng = np.random.default_rng(seed)
     ids, labels = [word_ids(t) for t in texts], np.array(toxic, float)
     kinds = sorted({x for x in languages if x is not None}) or [""]
@@ -83,8 +87,8 @@ def train(texts: list[str], toxic: list[int], languages: list[str | None], epoch
         if kind is not None:
             np.add.at(spoken[:, kinds.index(kind)], own, 1)
     model = ToxicityModel(
-        embeddings=rng.normal(0, 0.05, (BUCKETS, SIZE)),
-        filters=[rng.normal(0, 0.2, (width, SIZE, FILTERS)) for width in WIDTHS],
+        embeddings=rng.normal(0, 0.1, (BUCKETS, SIZE)),
+        filters=[rng.normal(0, 0.5 / np.sqrt(width), (width, SIZE, FILTERS)) for width in WIDTHS],
         weights=np.full(len(WIDTHS) * FILTERS, 0.3),
         bias=-1.0,
         language=np.log(spoken / spoken.sum(axis=0)),
@@ -94,29 +98,32 @@ def train(texts: list[str], toxic: list[int], languages: list[str | None], epoch
         model.weights[:] = 0
         model.bias = 5.0 if toxic and toxic[0] else -5.0
         return model
-    # One dimension starts from what word counts say, and the filters look at it first.
-    model.embeddings[:, 0] = np.clip(_word_evidence(ids, labels), -3, 10) / 10
-    for width, filters in zip(WIDTHS, model.filters):
-        filters[:, 0] = 1 / width
     # A part of the texts sets the bars and is not learned from.
     aside = np.arange(len(ids)) % 5 == 0
     learned = np.flatnonzero(~aside)
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    for epoch in range(epochs):
-        rate = 0.05 / (1 + epoch)
-        for i in rng.permutation(learned):
-            pooled, seen = model.pooled(ids[i])
-            error = (sigmoid(pooled @ model.weights + model.bias) - labels[i]) * balance[i] * rate
-            back = (error * model.weights * (pooled > 0)).reshape(len(WIDTHS), FILTERS)
-            model.weights -= error * pooled
-            model.bias -= error
-            for width, filters, at, own in zip(WIDTHS, model.filters, seen, back):
-                for place in range(width):
-                    real = at + place < len(ids[i])
-                    words, moved = ids[i][at[real] + place], own[real, None]
-                    change = moved * filters[place][:, real].T
-                    filters[place][:, real] -= (moved * model.embeddings[words].sum(axis=1)).T
-                    np.subtract.at(model.embeddings, words, change[:, None])
+    # Squares of all changes so far, by which later steps are shortened.
+    moved_words, moved_filters = np.full(BUCKETS, 1e-4), [np.full(f.shape, 0.01) for f in model.filters]
+    moved_weights, moved_bias = np.full(len(model.weights), 0.1), 0.1
+    for i in np.concatenate([rng.permutation(learned) for _ in range(epochs)]):
+        shown = ids[i][rng.random(len(ids[i])) >= unseen]
+        pooled, seen = model.pooled(shown)
+        error = (sigmoid(pooled @ model.weights + model.bias) - labels[i]) * balance[i]
+        back = (error * model.weights * (pooled > 0)).reshape(len(WIDTHS), FILTERS)
+        moved_weights += (error * pooled) ** 2
+        moved_bias += error**2
+        model.weights -= rate * error * pooled / np.sqrt(moved_weights)
+        model.bias -= rate * error / np.sqrt(moved_bias)
+        for width, filters, moved, at, own in zip(WIDTHS, model.filters, moved_filters, seen, back):
+            for place in range(width):
+                real = (at + place < len(shown)) & (own != 0)
+                words = shown[at[real] + place]
+                for_words = own[real, None] * filters[place][:, real].T
+                for_filters = (own[real, None] * model.embeddings[words].sum(axis=1)).T
+                moved[place][:, real] += for_filters**2
+                filters[place][:, real] -= rate * for_filters / np.sqrt(moved[place][:, real])
+                np.add.at(moved_words, words, (for_words**2).mean(axis=1)[:, None])
+                np.subtract.at(model.embeddings, words, rate * for_words[:, None] / np.sqrt(moved_words[words])[:, :, None])
     answers = np.array([model.answer(own) for own in ids])
     told = np.array([model.language_of(own) for own in ids])
     whole = _bar(answers[aside], labels[aside])

@@ -21,13 +21,29 @@ def test_words_hash_alike_whatever_their_case_and_place():
     assert word_hashes("teacup")[0, 1] == word_hashes("teacher")[0, 1] != word_hashes("tear")[0, 0]
 
 
-def test_toxicity_on_held_out_texts(corpus):
-    docs, labels = corpus
+def test_toxicity_on_held_out_texts(spark, data_root):
+    # The larger tables, as few texts are toxic.
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     model = toxicity.fit(docs, labels.where(~in_fold("doc_id", 5, 0)))
     held_out = docs.join(labels.where(in_fold("doc_id", 5, 0)), "doc_id")
     rows = toxicity.score_toxicity(held_out, model).select("toxic", "toxicity").collect()
-    assert np.mean([(r.toxicity >= 0.5) == r.toxic for r in rows]) > 0.9
+    found, toxic = np.array([r.toxicity >= 0.5 for r in rows]), np.array([r.toxic == 1 for r in rows])
+    assert (found & toxic).sum() > 0.85 * toxic.sum()
+    assert (found & toxic).sum() > 0.85 * found.sum()
+
+
+def test_toxicity_of_odd_rows(spark):
     assert toxicity.train([], [], []).score("anything") < 0.5
+    # Texts made up for the test: a phrase is bad, its words alone are not.
+    words = "tea cup red pot sun hat box".split()
+    rng = random.Random(4)
+    texts = [[rng.choice(words) for _ in range(12)] + ["bad"] * (i % 3 > 0) + ["deed"] * (i % 3 < 2) for i in range(300)]
+    model = toxicity.train([" ".join(t) for t in texts], [int(i % 3 == 1) for i in range(300)], ["en"] * 300)
+    assert model.score("tea cup bad deed hat") >= 0.5 > max(model.score("tea deed hat"), model.score("tea cup hat bad"))
+    rows = spark.createDataFrame([(1, None, "x"), (2, "", "y"), (3, "!? 12", None)], "doc_id long, text string, toxicity string")
+    scored = toxicity.score_toxicity(rows, model)
+    assert scored.columns == rows.columns and {r.toxicity for r in scored.where("doc_id < 3").collect()} == {model.score("")}
+    assert toxicity.score_toxicity(rows.limit(0), model).count() == 0
 
 
 def test_language_on_held_out_texts(corpus):
