@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fishwork.llm.learning import sigmoid
+from fishwork.llm.workers import release_memory
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -230,8 +231,10 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier, text_col: st
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
-        return pd.Series(
+        clean = pd.Series(
             [t if t is None else masked(t, [(s[1], s[2], s[0]) for s in find_spans(t, shared.value)]) for t in texts], dtype=object
         )
+        release_memory()
+        return clean
 
     return docs.withColumn(text_col, mask(text_col))

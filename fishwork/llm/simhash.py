@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from fishwork.llm.blocks import grouped, meeting_blocks, whole_groups
 from fishwork.llm.components import connected_components
 from fishwork.llm.storage import stored
+from fishwork.llm.workers import release_memory
 
 # Shingles hashed at a time, so that memory doesn't grow with the text.
 _CHUNK = 1 << 16
@@ -142,7 +143,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
+        prints = pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
+        release_memory()
+        return prints
 
     prints = stored(
         docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col).cast("binary")).alias("fingerprint")), "fingerprints"

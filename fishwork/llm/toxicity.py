@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishwork.llm.learning import bounded_sample, logit, sigmoid, word_hashes
+from fishwork.llm.learning import bounded_sample, sigmoid, word_hashes
+from fishwork.llm.workers import release_memory
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 6, (1, 2, 3)
 # Labelled texts of each class that the network learns from, at most.
@@ -174,6 +175,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(t or "") for t in texts], dtype=float)
+        scores = pd.Series([shared.value.score(t or "") for t in texts], dtype=float)
+        release_memory()
+        return scores
 
     return docs.withColumn(score_col, score(text_col))
