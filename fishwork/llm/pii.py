@@ -4,10 +4,10 @@ E-mail and IP addresses, card and phone numbers that fit strict patterns are
 always spans.  Numbers and keys that fall short of them (a mistyped card
 number, a phone number without its plus sign, an access token) are candidates.
 Several labelers vote on each candidate, each from its own angle: its shape,
-lists of known beginnings, its check digit and the words before it.
-Expectation-maximisation over all votes in the corpus estimates how far each
-labeler can be trusted, and the resulting probabilities train the classifier
-that decides about candidates.
+lists of known beginnings, its check digit or usual length and the words
+before it.  Expectation-maximisation over all votes in the corpus estimates how
+far each labeler can be trusted with each kind, and the resulting probabilities
+train the classifier that decides about candidates.
 """
 
 from __future__ import annotations
@@ -39,8 +39,35 @@ _DIGITS = re.compile(r"[0-9]")
 _NUMBER = re.compile(r"(?<![0-9A-Za-z.])[(]?[0-9](?:[ ().-]{0,2}[0-9]){8,18}(?![0-9A-Za-z])")
 _KEY = re.compile(r"(?<![0-9A-Za-z_])(?=[A-Za-z_]{0,40}[0-9])[0-9A-Za-z_]{20,128}(?![0-9A-Za-z_])")
 
-# First digits of the large card issuers.
-CARD_STARTS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
+# First digits of card numbers, by issuer network.
+CARD_STARTS = (
+    *("34", "37"),  # American Express
+    *("300", "301", "302", "303", "304", "305", "36", "38", "39"),  # Diners Club
+    *("6011", "644", "645", "646", "647", "648", "649", "65"),  # Discover
+    *("352", "353", "354", "355", "356", "357", "358"),  # JCB
+    *("51", "52", "53", "54", "55", "222", "223", "224", "225", "226", "227", "228", "229", "23", "24", "25", "26", "27"),  # Mastercard
+    *("62", "81"),  # UnionPay
+    "4",  # Visa
+)
+# Country calling codes of one or two digits, and the first two digits of those with three.
+CALLING_CODES = (
+    *("1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48", "49"),
+    *("51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84", "86"),
+    *("90", "91", "92", "93", "94", "95", "98"),
+    *("21", "22", "23", "24", "25", "26", "29", "35", "37", "38", "42", "50", "59", "67", "68", "69", "80", "85", "87", "88", "96", "97", "99"),
+)
+# Digits of phone numbers without a plus sign: dialled from abroad, from within a country, or in North America.
+_DIALLED = re.compile(r"(?:00|011)(?:" + "|".join(CALLING_CODES) + r")[0-9]{6,}|0[1-9][0-9]{7,9}|1?[2-9][0-8][0-9][2-9][0-9]{6}")
+# How the access tokens of common services begin.
+TOKEN_STARTS = (
+    *("AKIA", "ASIA"),  # Amazon Web Services
+    *("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_"),  # GitHub
+    *("AIza", "ya29"),  # Google
+    "hf_",  # Hugging Face
+    "npm_",  # npm
+    *("shpat_", "shpss_"),  # Shopify
+    *("sk_live_", "sk_test_", "pk_live_", "pk_test_", "rk_live_", "whsec_"),  # Stripe
+)
 # Words that announce a kind of personal data, and words that announce other numbers.
 CONTEXT = {
     "card": {"card", "visa", "mastercard", "karte", "carte", "tarjeta"},
@@ -119,56 +146,78 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[Candidate]:
 def _voted(text: str, start: int, end: int, is_key: bool) -> Candidate:
     span = text[start:end]
     digits = "".join(_DIGITS.findall(span))
-    kind = "secret" if is_key and digits != span else "card" if len(digits) >= 12 else "phone"
+    dialled = _DIALLED.fullmatch(digits) is not None
+    kind = "secret" if is_key and digits != span else "card" if len(digits) >= 12 and not dialled else "phone"
     before = set(_WORD.findall(text[max(0, start - _CONTEXT_CHARS) : start].lower()))
     if kind == "secret":
         mixed = min(len(digits), len(span) - len(digits)) * 4 >= len(span)
-        pattern, listed, check = (1 if mixed else -1), (1 if len(span) in (32, 40, 64) else 0), 0
+        pattern, listed = (1 if mixed else -1), (1 if span.startswith(TOKEN_STARTS) else 0)
+        check = 1 if len(span) in (32, 40, 64) else 0
     elif kind == "card":
         pattern = 1 if len(digits) in (15, 16) else -1
         listed, check = (1 if digits.startswith(CARD_STARTS) else -1), (1 if passes_luhn(digits) else 0)
     else:
-        pattern = 1 if len(digits) in (10, 11) and not span.isdigit() else -1
-        listed, check = (1 if digits[0] in "01" and len(digits) == 11 else 0), 0
+        pattern = 1 if len(digits) >= 10 and not span.isdigit() else -1
+        listed, check = (1 if dialled else -1), 0
     told = 1 if before & CONTEXT[kind] else -1 if before & OTHER_NUMBERS else 0
     return Candidate(kind, start, end, (pattern, listed, check, told), min(len(digits), 20))
 
 
 @dataclass
 class SpanClassifier:
-    """Logistic regression over a candidate's kind, number of digits and votes."""
+    """Logistic regression over a candidate's kind, its number of digits and the votes, which count by kind.
+
+    ``trust`` says how often each labeler is right about each kind.
+    """
 
     weights: np.ndarray
+    trust: dict[str, np.ndarray]
 
     def accepts(self, candidate: Candidate) -> bool:
         return float(_traits([(candidate.kind, candidate.shape, candidate.votes)])[0] @ self.weights) > 0
 
 
 def _traits(seen: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
-    rows = np.zeros((len(seen), len(KINDS) + 21 + 3 * 4))
+    rows = np.zeros((len(seen), len(KINDS) * (1 + 3 * 4) + 21))
     for row, (kind, shape, votes) in zip(rows, seen):
         row[KINDS.index(kind)] = row[len(KINDS) + shape] = 1
         for i, vote in enumerate(votes):
-            row[len(KINDS) + 21 + 3 * i + vote + 1] = 1
+            row[len(KINDS) + 21 + 3 * (4 * KINDS.index(kind) + i) + vote + 1] = 1
     return rows
 
 
-def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def reliabilities(
+    votes: np.ndarray, counts: np.ndarray, expected: np.ndarray | float = 0.75, rounds: int = 50
+) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeler is right, and each vote pattern's probability of personal data, by expectation-maximisation.
 
-    ``votes`` has a row per pattern that occurs ``counts`` times.  Labelers are taken to be right more often than not.
+    ``votes`` has a row per pattern that occurs ``counts`` times.  Labelers are
+    taken to be right more often than not; one with few votes stays near ``expected``.
     """
-    right, share = np.full(votes.shape[1], 0.75), 0.5
+    expected = np.broadcast_to(expected, votes.shape[1:])
+    right, share = expected, 0.5
     for _ in range(rounds):
         trust = np.log(right / (1 - right))
         p = sigmoid(votes @ trust + np.log(share / (1 - share)))
         agreed = np.where(votes == 1, p[:, None], np.where(votes == -1, 1 - p[:, None], 0)) * counts[:, None]
         cast = (votes != 0) * counts[:, None]
-        right = np.clip((agreed.sum(axis=0) + 3) / (cast.sum(axis=0) + 4), 0.55, 0.95)
+        right = np.clip((agreed.sum(axis=0) + 4 * expected) / (cast.sum(axis=0) + 4), 0.55, 0.95)
         share = np.clip((p @ counts + 1) / (counts.sum() + 2), 0.05, 0.95)
     return right, p
 
 
+def reliabilities_by_kind(
+    kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """:func:`reliabilities` for each of the ``kinds`` by itself, drawn toward those over all kinds where votes are few."""
+    overall, p = reliabilities(votes, counts)
+    trust = {}
+    for kind in np.unique(kinds).tolist():
+        own = kinds == kind
+        trust[kind], p[own] = reliabilities(votes[own], counts[own], overall)
+    return trust, p
+
+
 def fit(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
     """Learn from the votes on all candidates in ``docs``; without any, nothing is accepted."""
 
@@ -182,14 +231,14 @@ def fit(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
     # Few combinations exist, however many candidates there are.
     patterns = sorted(tuple(row) for row in cast.groupBy(*cast.columns).agg(F.count("*")).collect())
     traits = _traits([(p[0], p[1], p[2:6]) for p in patterns])
-    weights = np.zeros(traits.shape[1])
+    weights, trust = np.zeros(traits.shape[1]), {}
     if patterns:
         counts = np.array([p[6] for p in patterns], float)
-        _, wanted = reliabilities(np.array([p[2:6] for p in patterns]), counts)
+        trust, wanted = reliabilities_by_kind(np.array([p[0] for p in patterns]), np.array([p[2:6] for p in patterns]), counts)
         share = counts / counts.sum()
         for _ in range(2000):
             weights += traits.T @ ((wanted - sigmoid(traits @ weights)) * share) - 1e-4 * weights
-    return SpanClassifier(weights)
+    return SpanClassifier(weights, trust)
 
 
 def find_spans(text: str, classifier: SpanClassifier) -> list[tuple[str, int, int, bool]]:

@@ -10,7 +10,16 @@ from tokenizers import Tokenizer
 
 from fishwork.llm.bpe import decode_ids, encode_texts, load_codec
 from fishwork.llm.digest import fingerprint_edits, likeness, spliced
-from fishwork.llm.pii import find_spans, fit, mask_personal_data, reliabilities, strict_spans
+from fishwork.llm.pii import (
+    candidates,
+    find_personal_data,
+    find_spans,
+    fit,
+    mask_personal_data,
+    reliabilities,
+    reliabilities_by_kind,
+    strict_spans,
+)
 from fishwork.llm.url_filter import Rule, judge_urls
 
 
@@ -86,6 +95,50 @@ def test_reliable_labelers_are_told_from_guessing_ones():
     assert ((p > 0.5) == truth).mean() > 0.85
 
 
+def test_each_kind_has_its_own_reliable_labelers():
+    # The first labeler knows cards and guesses about keys; the third the other way round.
+    rng = np.random.default_rng(2)
+    kinds = np.repeat(["card", "secret"], 3000)
+    truth = rng.random(6000) < 0.5
+    right = np.where((kinds == "card")[:, None], (0.9, 0.85, 0.6), (0.6, 0.85, 0.9))
+    votes = np.where(rng.random((6000, 3)) < right, truth[:, None], ~truth[:, None]) * 2 - 1
+    trust, p = reliabilities_by_kind(kinds, votes, np.ones(len(votes)))
+    assert trust["card"][0] > 0.8 > 0.7 > trust["card"][2]
+    assert trust["secret"][2] > 0.8 > 0.7 > trust["secret"][0]
+    assert ((p > 0.5) == truth).mean() > 0.85
+
+
+def test_known_beginnings_of_numbers_and_keys():
+    # Made-up numbers and keys; each has the vote of the lists of beginnings.
+    listed = {
+        "0044 20 7946 0958": 1,
+        "(212) 555-0143": 1,
+        "020 7946 0958": 1,
+        "(112) 155-0143": -1,
+        "4000 0000 0000 0001": 1,
+        "9000 0000 0000 0002": -1,
+        "ghp_0a1b2c3d4e5f6g7h8i9j": 1,
+        "zzz_0a1b2c3d4e5f6g7h8i9j": 0,
+    }
+    found = {span: candidates(span, strict_spans(span)) for span in listed}
+    assert {span: [c.votes[1] for c in own] for span, own in found.items()} == {span: [vote] for span, vote in listed.items()}
+
+
+def test_personal_data_of_odd_rows(spark):
+    rows = [(1, "mail ann@example.com or 10.0.0.1", "x"), (2, None, "y"), (3, "", None), (1, "é ann@example.com", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
+    found = find_personal_data(docs, fit(docs))
+    assert found.columns == docs.columns
+    spans = sorted((r.doc_id, [tuple(s) for s in r.spans]) for r in found.collect())
+    assert spans == [
+        (1, [("email", 2, 17, True)]),
+        (1, [("email", 5, 20, True), ("ip", 24, 32, True)]),
+        (2, []),
+        (3, []),
+    ]
+    assert find_personal_data(docs.limit(0), fit(docs.limit(0))).count() == 0
+
+
 def test_fingerprints_tell_copies_from_others(spark):
     rng = random.Random(4)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n)) for n in (300, 400, 50, 3000)]
