@@ -12,7 +12,6 @@ before any is used again.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishwork.llm.storage import stored
-from fishwork.llm.workers import release_memory
 
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of all sources to a stream, so that no task packs a whole source, and streams numbered in one go.
 _STREAM_DOCS = 512
@@ -227,14 +226,28 @@ def _stream_count(sized: DataFrame) -> int:
     return max(1, -(-sized.count() // _STREAM_DOCS))
 
 
-def cut_words(text: str, start: int, block_words: int) -> list[str]:
-    """``text`` cut where the blocks of its stream end, if its first word is number ``start`` there.
+def _cut(text: F.Column, start: F.Column, block_words: int) -> F.Column:
+    """``text`` as an array, cut where the blocks of its stream end, if its first word is number ``start`` there.
 
     White space stays with the word before it, so the pieces make up the text.
     """
-    words = [m.start() for m in re.finditer(WORD, text)]
-    cuts = [0, *words[block_words - start % block_words :: block_words], len(text)]
-    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+    # Short words stand in for those that come before the text in its first block.
+    before = (start % block_words).cast("int")
+    blocks = F.regexp_extract_all(
+        F.concat(F.repeat(F.lit("x "), before), text), F.lit(rf"{SPACE}*+(?:{WORD}+{SPACE}*+){{1,{block_words}}}"), F.lit(0)
+    )
+    return F.transform(blocks, lambda piece, i: F.when(i == 0, F.substring(piece, 2 * before + 1, F.length(piece))).otherwise(piece))
+
+
+def _slots_by_stream(streams: DataFrame, taken: DataFrame) -> DataFrame:
+    """For each stream an array with the ``(shard, slot)`` pairs that take each of its blocks, in order."""
+    last = F.col("blocks") - 1
+    blocks = streams.where("blocks > 0").select(
+        "source", "stream", "first_block", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("at")
+    )
+    slots = taken.groupBy("source", "block").agg(F.collect_list(F.struct("shard", "slot")).alias("slots"))
+    found = blocks.withColumn("block", F.col("first_block") + F.col("at")).join(slots, ["source", "block"], "left")
+    return found.groupBy("source", "stream").agg(F.array_sort(F.collect_list(F.struct("at", "slots")))["slots"].alias("slots"))
 
 
 def mix(
@@ -252,18 +265,19 @@ def mix(
     streams = stored(_streams(_pack(sized, n_streams), plan.block_words), "streams")
     _, taken = _draw(streams, plan)
 
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        pieces = pd.Series([cut_words(t, s, plan.block_words) for t, s in zip(texts, starts)], dtype=object)
-        release_memory()
-        return pieces
-
     doc = F.struct(*[F.col(c) for c in docs.columns if c != text_col])
     rows = _pack(_keyed(docs, id_col, source_col, text_col, F.col(text_col).alias("text"), doc.alias("doc")).where("size > 0"), n_streams)
-    pieces = (
-        rows.select("source", "stream", "start", "doc", F.posexplode(cut("text", "start")).alias("at", "text"))
-        .join(streams.select("source", "stream", "first_block"), ["source", "stream"])
-        .withColumn("block", F.col("first_block") + F.floor(F.col("start") / plan.block_words) + F.col("at"))
+    first, last = (F.floor(at / plan.block_words).cast("int") for at in (F.col("start"), F.col("start") + F.col("size") - 1))
+    # Texts are already dealt by stream, so merging keeps them in place; the slots grow with the corpus and are no broadcast.
+    pieces = rows.join(_slots_by_stream(streams, taken).hint("merge"), ["source", "stream"]).select(
+        "doc",
+        F.explode(
+            F.arrays_zip(
+                _cut(F.col("text"), F.col("start"), plan.block_words).alias("text"),
+                F.slice("slots", first + 1, last - first + 1).alias("slots"),
+            )
+        ).alias("piece"),
     )
+    placed = pieces.select("doc", F.col("piece.text").alias("text"), F.explode("piece.slots").alias("place"))
     kept = [F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
-    return pieces.join(taken, ["source", "block"]).select(*kept, "shard", "slot")
+    return placed.select(*kept, "place.shard", "place.slot")
