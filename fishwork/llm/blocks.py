@@ -21,14 +21,16 @@ def meeting_blocks(rows: DataFrame, key: list[str], member: str, block: int, nee
     unless it is true for one of their rows.
 
     Keys are counted before their rows move, and only rows of shared keys are
-    laid out, so a very common key is split over tasks like any other.
+    laid out, so a very common key is split over tasks like any other.  The
+    two are merged: ``rows`` often come from a much smaller table, whose size
+    Spark takes for theirs, and would else be sent whole to every executor.
     """
     needed = F.lit(True) if needs is None else F.max(needs)
     shared = rows.groupBy(*key).agg(F.count("*").alias("size"), needed.alias("needed")).where("size > 1 and needed")
     blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64(member), blocks).cast("int")
     return (
-        rows.join(shared, key)
+        rows.join(shared.hint("merge"), key)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(*rows.columns, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from fishwork.llm.blocks import meeting_blocks
 from fishwork.llm.components import connected_components
 from fishwork.llm.embedding_dedup import cosine_neighbours, file_vectors, lattice_point, near_duplicate_vectors
 from fishwork.llm.simhash import near_duplicates, simhash
@@ -59,6 +60,14 @@ def test_near_duplicates_match_brute_force(spark, max_bits):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in found} == dict(enumerate(zip(prints, wanted)))
 
 
+def test_rows_repeated_from_a_small_table_are_not_sent_whole(spark, scratch_dir):
+    spark.range(1000).write.parquet(f"{scratch_dir}/ids")
+    filed = spark.read.parquet(f"{scratch_dir}/ids").selectExpr("id", "explode(sequence(1, 50)) AS slot", "id % 500 AS bits")
+    met = meeting_blocks(filed, ["slot", "bits"], "id", 100)
+    assert met.count() == 50_000
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lattice_points_are_the_nearest():
     x = np.random.default_rng(1).normal(size=(200, 8)) * 2
     points = lattice_point(x)
