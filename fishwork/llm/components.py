@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishwork.llm.storage import stored
+from fishwork.llm.storage import stored, to_join
 
 
 def _ordered(a: str, b: str) -> list[F.Column]:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b"))
         to = F.when(F.xxhash64("b") < F.xxhash64("a"), F.col("b")).otherwise(F.col("a"))
-        step = stored(first.select(F.col("a").alias("node"), to.alias("to")), "steps")
+        step = to_join(stored(first.select(F.col("a").alias("node"), to.alias("to")), "steps"))
         if names is None:
             names = step.withColumnRenamed("to", "name")
         else:
@@ -42,5 +42,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     if names is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     names = stored(names, "components")
-    smallest = stored(names.groupBy("name").agg(F.min("node").alias("component")), "components")
+    smallest = to_join(stored(names.groupBy("name").agg(F.min("node").alias("component")), "components"))
     return names.join(smallest, "name").select("node", "component")

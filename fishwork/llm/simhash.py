@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fishwork.llm.blocks import grouped, meeting_blocks, whole_groups
 from fishwork.llm.components import connected_components
-from fishwork.llm.storage import stored
+from fishwork.llm.storage import stored, to_join
 from fishwork.llm.workers import release_memory
 
 # Shingles hashed at a time, so that memory doesn't grow with the text.
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stored(
         docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col).cast("binary")).alias("fingerprint")), "fingerprints"
     )
-    firsts = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprints")
+    firsts = to_join(stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprints"))
     links = stored(fingerprint_links(firsts, max_bits).distinct(), "links")
     for end in ("a", "b"):
         links = links.join(firsts.select(F.col("fingerprint").alias(end), F.col("first").alias(f"{end}_id")), end)
@@ -161,4 +161,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ),
         "components",
     )
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return prints.join(to_join(named), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

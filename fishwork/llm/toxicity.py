@@ -163,7 +163,10 @@ def fit(
         rows += [(r["id"], r["text"], label, r["lang"]) for r in bounded_sample(texts.join(F.broadcast(known), "id", "left_semi"), "id", SAMPLE).collect()]
     # Mixed, so that both classes are in every part.
     rows.sort(key=lambda r: (r[0] * 2654435761 % (1 << 32), r[0]))
-    return train([r[1] for r in rows], [r[2] for r in rows], [r[3] for r in rows])
+    model = train([r[1] for r in rows], [r[2] for r in rows], [r[3] for r in rows])
+    del rows
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:

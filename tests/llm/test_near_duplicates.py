@@ -68,6 +68,14 @@ def test_rows_repeated_from_a_small_table_are_not_sent_whole(spark, scratch_dir)
     assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
 
 
+def test_large_written_tables_are_merged_and_not_sent_whole(spark, monkeypatch):
+    monkeypatch.setattr("fishwork.llm.storage._SENT_ROWS", 5, raising=False)
+    texts = [f"text {i // 2} of its own with word{i // 2} and term{i // 2} in it" for i in range(40)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert all(r.component_id <= r.doc_id - r.doc_id % 2 for r in found.collect())
+
+
 def test_lattice_points_are_the_nearest():
     x = np.random.default_rng(1).normal(size=(200, 8)) * 2
     points = lattice_point(x)
