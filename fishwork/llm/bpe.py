@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
 
@@ -31,10 +30,12 @@ from fishwork.llm.workers import release_memory
 # White space that separates words in every tokenizer; rarer kinds are left to the tokenizer's own rules.
 _CHUNK = re.compile(r"[^ \t\r\n]+")
 # Rows given back at a time, so that a task holds few results.
-_SLICE_ROWS = 1000
+_SLICE_ROWS = 500
 # Characters of text encoded together, and encoded chunks kept for the texts after them.
-_GROUP_CHARS = 2_000_000
-_KEPT_CHUNKS = 200_000
+_GROUP_CHARS = 1_000_000
+_KEPT_CHUNKS = 400_000
+# Characters of a chunk that is kept, at most.
+_KEPT_CHARS = 40
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -155,20 +156,20 @@ class BpeCodec:
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         chunks = [_CHUNK.findall(text) for text in texts]
-        if len(self.known) > _KEPT_CHUNKS or len(self.apart) > 3 * _KEPT_CHUNKS:
+        if max(len(self.known), len(self.apart)) > _KEPT_CHUNKS:
             self.forget()
-        counts = Counter(chain.from_iterable(chunks))
-        new = [chunk for chunk in counts if chunk not in self.known]
+        new = list(set(chain.from_iterable(chunks)).difference(self.known))
         new = dict(zip(new, self._split(new))) if new else {}
         ids = self.encode_words({word for words in new.values() for word in words if isinstance(word, str)})
         for chunk, words in new.items():
             self.known[chunk] = b"".join([ids[word] if isinstance(word, str) else _packed([word]) for word in words])
+        # Even rare chunks often come again in later texts; only long ones aren't worth their memory.
+        long = [chunk for chunk in new if len(chunk) > _KEPT_CHARS]
+        del new, ids
         for own in chunks:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
-        # Most chunks are rare: only those seen twice are worth keeping.
-        for chunk in new:
-            if counts[chunk] == 1:
-                del self.known[chunk]
+        for chunk in long:
+            del self.known[chunk]
 
     def forget(self) -> None:
         """Let go of what was kept from earlier texts."""

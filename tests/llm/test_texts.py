@@ -41,6 +41,19 @@ def test_tokens_match_the_tokenizers_library(spark, tokenizer_file):
     assert encode_texts(docs.limit(0), codec).count() == 0
 
 
+def test_rare_words_are_encoded_once(tokenizer_file, monkeypatch):
+    codec, encoded = load_codec(tokenizer_file), []
+    encode_words = codec.encode_words
+    monkeypatch.setattr(codec, "encode_words", lambda words: encode_words([encoded.append(w) or w for w in words]))
+    texts = ["a rare zyxwvut", "again zyxwvut", "x" * 500]
+    library = Tokenizer.from_file(tokenizer_file)
+    for text in [*texts, *texts]:
+        (ids,) = codec.encode([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum("zyxwvut" in word for word in encoded) == 1
+    assert max(map(len, codec.known)) < 500
+
+
 def plain_spans(text):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
