@@ -31,11 +31,10 @@ from fishwork.llm.workers import release_memory
 _CHUNK = re.compile(r"[^ \t\r\n]+")
 # Rows given back at a time, so that a task holds few results.
 _SLICE_ROWS = 500
-# Characters of text encoded together, and encoded chunks kept for the texts after them.
+# Characters of text encoded together.
 _GROUP_CHARS = 1_000_000
-_KEPT_CHUNKS = 400_000
-# Characters of a chunk that is kept, at most.
-_KEPT_CHARS = 40
+# Characters of a chunk that is kept, and pairs of tokens that are kept, at most.
+_KEPT_CHARS, _KEPT_PAIRS = 40, 400_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -46,10 +45,13 @@ class BpeCodec:
     """Encodes and decodes as the tokenizer described by ``spec``, a ``tokenizers`` JSON file's text.
 
     The tokenizer must be a BPE model with a word-end suffix that drops white
-    space.  Special tokens written out in a text are encoded as such.
+    space.  Special tokens written out in a text are encoded as such.  Up to
+    about ``kept_chunks`` encoded chunks of text are kept for the texts after
+    them: more take less time and more memory.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, kept_chunks: int = 100_000):
+        self.kept_chunks = kept_chunks
         described = json.loads(spec)
         model = described["model"]
         whole = Tokenizer.from_str(spec)
@@ -156,7 +158,7 @@ class BpeCodec:
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         chunks = [_CHUNK.findall(text) for text in texts]
-        if max(len(self.known), len(self.apart)) > _KEPT_CHUNKS:
+        if len(self.known) > self.kept_chunks or len(self.apart) > _KEPT_PAIRS:
             self.forget()
         new = list(set(chain.from_iterable(chunks)).difference(self.known))
         new = dict(zip(new, self._split(new))) if new else {}
@@ -192,10 +194,10 @@ class BpeCodec:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def load_codec(path: str) -> BpeCodec:
+def load_codec(path: str, kept_chunks: int = 100_000) -> BpeCodec:
     """The codec of a tokenizer file on a disk of the driver; tasks get it as a broadcast."""
     with open(path, encoding="utf-8") as file:
-        return BpeCodec(file.read())
+        return BpeCodec(file.read(), kept_chunks)
 
 
 def encode_texts(

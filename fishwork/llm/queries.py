@@ -67,7 +67,7 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
 
     ``tokenizer_dir`` (or TOKENIZER_DIR) is the folder of the tokenizer file.
     """
-    codec = load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    codec = load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), kept_chunks=400_000)
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return encode_texts(docs, codec, decoded_col="decoded").select(
         "doc_id",
