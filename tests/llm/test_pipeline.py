@@ -4,7 +4,9 @@ import importlib.util
 from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fishwork.llm.mixing import MixPlan, mix
 
@@ -40,6 +42,22 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, pipeline):
     assert masked.columns == docs.columns and masked.count() == len(rows)
 
 
+def test_stages_send_texts_in_small_batches(spark, pipeline):
+    @F.pandas_udf("long")
+    def batch_rows(ids: pd.Series) -> pd.Series:
+        return pd.Series([len(ids)] * len(ids))
+
+    docs = spark.range(3000, numPartitions=1).selectExpr("id AS doc_id", "'a text' AS text", "'en' AS lang", "'web' AS source", "6L AS n_chars")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for chosen, largest in ((None, 1000), (1500, 1500)):
+        spark.conf.unset(key)
+        if chosen:
+            spark.conf.set(key, chosen)
+        pipeline.mask_personal_data(spark, docs, "")
+        assert docs.select(batch_rows("doc_id").alias("n")).agg(F.max("n")).first()[0] == largest
+    spark.conf.unset(key)
+
+
 def test_pieces_of_a_slot_make_up_a_block(spark):
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(7 * i % 50)), "ab"[i % 2]) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
