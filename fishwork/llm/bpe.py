@@ -20,6 +20,7 @@ from itertools import accumulate, chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,7 @@ _CHUNK = re.compile(r"[^ \t\r\n]+")
 _SLICE_ROWS = 500
 # Characters of text encoded together.
 _GROUP_CHARS = 1_000_000
-# Characters of a chunk that is kept, and pairs of tokens that are kept, at most.
+# Characters of a chunk or word that is kept, and pairs of tokens that are kept, at most.
 _KEPT_CHARS, _KEPT_PAIRS = 40, 400_000
 
 
@@ -77,9 +78,14 @@ class BpeCodec:
             if left in self.ids and right in self.ids and self._apart(self.ids[left], self.ids[right], order):
                 self.ids[left + right] = vocab[left + right]
         self.longest = max(map(len, self.ids))
-        # Whether two tokens can follow each other, and the ids of chunks of text, as found so far.
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.lengths = list(map(len, self.tokens))
+        # As found so far: whether two tokens, as one number, can follow each other; the token that ended a
+        # prefix or a word after a shorter prefix's token and one more character; the ids of chunks of text and of words.
+        self.apart: dict[int, bool] = {}
+        self.usual: dict[tuple[int, str], int] = {}
+        self.usual_last: dict[tuple[int, str], int] = {}
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
 
     def _apart(self, a: int, b: int, limit: int) -> bool:
         """Whether neighbours ``a`` and ``b`` form without merging across their border before merge number ``limit``.
@@ -102,7 +108,7 @@ class BpeCodec:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The token ids of each word, given in the tokenizer's own alphabet, packed as 32-bit numbers."""
-        ids, apart, tokens, suffix = self.ids, self.apart, self.tokens, self.suffix
+        ids, apart, lengths, suffix, size = self.ids, self.apart, self.lengths, self.suffix, len(self.tokens)
         encoded = {}
         states, previous = [-1], ""
         for word in sorted(words):
@@ -112,21 +118,34 @@ class BpeCodec:
                     break
                 shared += 1
             del states[shared + 1 :]
-            for end in range(len(states), len(word) + 1):
-                ending = suffix if end == len(word) else ""
+            last = len(word)
+            for end in range(len(states), last + 1):
+                before = states[-1]
+                usual, ending = (self.usual_last, suffix) if end == last else (self.usual, "")
+                step = (before, word[end - 1])
+                # Only one token fits, so the one that fitted after the same token and character is tried first.
+                token = usual.get(step)
+                if token is not None:
+                    start = end - lengths[token] + len(ending)
+                    if start > 0 and apart.get(states[start] * size + token):
+                        states.append(token)
+                        continue
                 for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
                     token = ids.get(word[start:end] + ending)
                     if token is None:
                         continue
-                    pair = (states[start], token)
+                    pair = states[start] * size + token
                     fits = apart.get(pair) if start else True
                     if fits is None:
-                        fits = apart[pair] = self._apart(*pair, len(self.merges))
+                        fits = apart[pair] = self._apart(states[start], token, len(self.merges))
                     if fits:
                         states.append(token)
+                        # The token before reaches as far back, so next time this one's text is the word's as well.
+                        if start and end - start <= lengths[before] + 1:
+                            usual[step] = token
                         break
             found, end = [states.pop()], len(word) + len(suffix)
-            while (end := end - len(tokens[found[-1]])) > 0:
+            while (end := end - lengths[found[-1]]) > 0:
                 found.append(states[end])
             found.reverse()
             encoded[word] = _packed(found)
@@ -158,16 +177,23 @@ class BpeCodec:
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         chunks = [_CHUNK.findall(text) for text in texts]
-        if len(self.known) > self.kept_chunks or len(self.apart) > _KEPT_PAIRS:
+        pairs = len(self.apart) + len(self.usual) + len(self.usual_last)
+        if max(len(self.known), len(self.known_words)) > self.kept_chunks or pairs > _KEPT_PAIRS:
             self.forget()
         new = list(set(chain.from_iterable(chunks)).difference(self.known))
         new = dict(zip(new, self._split(new))) if new else {}
-        ids = self.encode_words({word for words in new.values() for word in words if isinstance(word, str)})
+        # Chunks often differ only in case or punctuation, so words are kept as well.
+        ids = self.known_words
+        found = self.encode_words({word for words in new.values() for word in words if isinstance(word, str)}.difference(ids))
+        ids.update(found)
         for chunk, words in new.items():
             self.known[chunk] = b"".join([ids[word] if isinstance(word, str) else _packed([word]) for word in words])
         # Even rare chunks often come again in later texts; only long ones aren't worth their memory.
         long = [chunk for chunk in new if len(chunk) > _KEPT_CHARS]
-        del new, ids
+        for word in found:
+            if len(word) > _KEPT_CHARS:
+                del ids[word]
+        del new, found
         for own in chunks:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
         for chunk in long:
@@ -176,7 +202,10 @@ class BpeCodec:
     def forget(self) -> None:
         """Let go of what was kept from earlier texts."""
         self.known.clear()
+        self.known_words.clear()
         self.apart.clear()
+        self.usual.clear()
+        self.usual_last.clear()
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
@@ -193,6 +222,11 @@ class BpeCodec:
         """The tokens' texts with a space between them, as a tokenizer without a decoder writes them."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
+    def decode_all(self, ends: np.ndarray, ids: np.ndarray) -> pa.Array:
+        """What :meth:`decode` gives for each text, whose tokens are those of ``ids`` between two of ``ends``."""
+        tokens = pa.array(self.tokens, pa.string()).take(pa.array(ids))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
+
 
 def load_codec(path: str, kept_chunks: int = 100_000) -> BpeCodec:
     """The codec of a tokenizer file on a disk of the driver; tasks get it as a broadcast."""
@@ -201,11 +235,19 @@ def load_codec(path: str, kept_chunks: int = 100_000) -> BpeCodec:
 
 
 def encode_texts(
-    docs: DataFrame, codec: BpeCodec, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None
+    docs: DataFrame,
+    codec: BpeCodec,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    decoded_col: str | None = None,
+    keep_known: bool = False,
 ) -> DataFrame:
     """``docs`` with the token ids of ``text_col`` in ``ids_col`` and, if named, the text they decode to in ``decoded_col``.
 
     Columns of those names are replaced.  A null or blank text has no tokens.
+    With ``keep_known``, a worker's next task goes on with the chunks of text
+    that the codec keeps: that takes less time, and the memory until another
+    job needs the worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     new = [c for c in (ids_col, decoded_col) if c]
@@ -222,11 +264,13 @@ def encode_texts(
                 ids = list(shared.value.encode(text or "" for text in part.column(text_col).to_pylist()))
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 columns = [part.column(f.name) for f in fields if f.name not in new]
-                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(ids)))
+                ids = np.concatenate(ids)
+                columns.append(pa.ListArray.from_arrays(ends, ids))
                 if decoded_col:
-                    columns.append(pa.array([shared.value.decode(own.tolist()) for own in ids], pa.string()))
+                    columns.append(shared.value.decode_all(ends, ids))
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
-        shared.value.forget()
+        if not keep_known:
+            shared.value.forget()
         release_memory()
 
     return carried.mapInArrow(encode, T.StructType(fields))

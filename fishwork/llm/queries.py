@@ -67,9 +67,9 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
 
     ``tokenizer_dir`` (or TOKENIZER_DIR) is the folder of the tokenizer file.
     """
-    codec = load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), kept_chunks=400_000)
+    codec = load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), kept_chunks=1_000_000)
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return encode_texts(docs, codec, decoded_col="decoded").select(
+    return encode_texts(docs, codec, decoded_col="decoded", keep_known=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -54,6 +54,27 @@ def test_rare_words_are_encoded_once(tokenizer_file, monkeypatch):
     assert max(map(len, codec.known)) < 500
 
 
+def test_words_are_encoded_once_in_any_case_and_punctuation(tokenizer_file, monkeypatch):
+    codec, encoded = load_codec(tokenizer_file), []
+    encode_words = codec.encode_words
+    monkeypatch.setattr(codec, "encode_words", lambda words: encode_words([encoded.append(w) or w for w in words]))
+    library = Tokenizer.from_file(tokenizer_file)
+    for text in ["zyxwvut", "Zyxwvut, ZYXWVUT!", "(zyxwvut) " + "zyxwvut-" * 20, "zyxwvut?"]:
+        (ids,) = codec.encode([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encoded.count("zyxwvut") == 1
+
+
+def test_a_worker_goes_on_with_known_words(spark, tokenizer_file):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("aeinrsth '.", k=200)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(12)
+    library = Tokenizer.from_file(tokenizer_file)
+    for row in encode_texts(docs, load_codec(tokenizer_file, kept_chunks=500), decoded_col="decoded", keep_known=True).collect():
+        ids = library.encode(row.text, add_special_tokens=False).ids
+        assert row.token_ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
+
+
 def plain_spans(text):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
